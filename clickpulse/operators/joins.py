@@ -1,0 +1,18 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    Meant for small derived tables (one row per group and partition, say).
+    The rows are counted first, so the broadcast has a checked size; beyond
+    the bound the join stays a shuffle join, which adaptive execution can
+    still turn into a broadcast from the sizes it measures.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
