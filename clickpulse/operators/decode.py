@@ -25,10 +25,11 @@ from clickpulse.functions.time import in_timestamp_range
 CLICK_REASONS = ["null_payload", "malformed", "bad_action", "bad_event_time", "bad_article_id"]
 COUNT_REASONS = ["null_payload", "malformed", "bad_article_id", "bad_count", "bad_window"]
 
-_PARSED = "_payload"
+PARSED = "_payload"
+_PARSED = PARSED
 
 
-def _typed(parsed: DataFrame, fields: list[str]) -> DataFrame:
+def typed_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
     """Add ``_t_<field>``, the JSON type of each payload field, computed once."""
     p = F.col(_PARSED)
     return parsed.select(
@@ -36,7 +37,7 @@ def _typed(parsed: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def _emit(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
+def emit_fields(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
     """Project ``keep`` plus the decoded ``outputs``.
 
     The outputs leave through a one-row ``inline`` generator. Filters on them
@@ -94,7 +95,7 @@ def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     """
     keep = [c for c in messages.columns if c not in _CLICK_FIELDS + ["reason"]]
     parsed = messages.withColumn(_PARSED, J.parse_fields(value, _CLICK_FIELDS))
-    return _emit(_typed(parsed, _CLICK_FIELDS), keep, _click_fields(value))
+    return emit_fields(typed_fields(parsed, _CLICK_FIELDS), keep, _click_fields(value))
 
 
 def accepted_clicks(classified: DataFrame) -> DataFrame:
@@ -143,7 +144,7 @@ def classify_counts(messages: DataFrame, value: str = "value") -> DataFrame:
     ok = reason.isNull()
     keep = [c for c in messages.columns if c not in _COUNT_FIELDS + ["reason"]]
     parsed = messages.withColumn(_PARSED, J.parse_fields(value, _COUNT_FIELDS))
-    return _emit(_typed(parsed, _COUNT_FIELDS), keep, [
+    return emit_fields(typed_fields(parsed, _COUNT_FIELDS), keep, [
         F.when(ok, J.as_text(p.getField("articleId"))).alias("articleId"),
         F.when(ok, count_v).alias("count"),
         F.when(ok, start_v).alias("windowStart"),
