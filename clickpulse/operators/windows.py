@@ -46,21 +46,23 @@ def assign_windows(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     )
 
 
-def window_counts(events: DataFrame, key: str = "articleId", size_ms: int = WINDOW_MS,
+def window_counts(events: DataFrame, key: str | list[str] = "articleId", size_ms: int = WINDOW_MS,
                   count_col: str = "count") -> DataFrame:
-    """Count rows per ``key`` and tumbling window; only groups with rows appear.
+    """Count rows per ``key`` (one column or several) and tumbling window;
+    only groups with rows appear.
 
     The input must already hold only the rows to count. The aggregation is a
     partial count before the shuffle and a final count after it, so a hot key
     sends one partial row per task and window, not its events.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     grouped = (
-        events.select(key, window_start("eventTime", size_ms).alias("windowStart"))
-        .groupBy(key, "windowStart")
+        events.select(*keys, window_start("eventTime", size_ms).alias("windowStart"))
+        .groupBy(*keys, "windowStart")
         .agg(F.count(F.lit(1)).alias(count_col))
     )
     return grouped.select(
-        key,
+        *keys,
         count_col,
         "windowStart",
         (F.col("windowStart") + F.lit(size_ms).cast("long")).alias("windowEnd"),
