@@ -37,18 +37,21 @@ def typed_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
     )
 
 
-def emit_fields(df: DataFrame, keep: list[str], outputs: list[Column]) -> DataFrame:
+def emit_fields(df: DataFrame, keep: list[str], outputs: list[tuple[str, Column]]) -> DataFrame:
     """Project ``keep`` plus the decoded ``outputs``.
 
-    The outputs leave through a one-row ``inline`` generator. Filters on them
-    (``reason IS NULL``, say) then stay above the generator instead of being
-    rewritten onto the raw payload, which would parse each record once per
-    reference.
+    The outputs are computed together in one projection, where whole-stage
+    code generation evaluates their shared parts (the parsed payload, the
+    reason) once per record. They then leave through a one-row ``inline``
+    generator, so filters on them (``reason IS NULL``, say) stay above it
+    instead of being rewritten onto the raw payload.
     """
-    return df.select(*keep, F.inline(F.array(F.struct(*outputs))))
+    computed = df.select(*keep, *[c.alias(n) for n, c in outputs])
+    passed = F.struct(*[F.col(n) for n, _ in outputs])
+    return computed.select(*keep, F.inline(F.array(passed)))
 
 
-def _click_fields(value: str) -> list[Column]:
+def _click_fields(value: str) -> list[tuple[str, Column]]:
     """Reason and typed fields of a click payload, as named columns."""
     p = F.col(_PARSED)
     article, action, event_time = p.getField("articleId"), p.getField("action"), p.getField("eventTime")
@@ -75,10 +78,10 @@ def _click_fields(value: str) -> list[Column]:
     )
     accepted = reason.isNull()
     return [
-        reason.alias("reason"),
-        F.when(accepted, J.as_text(article)).alias("articleId"),
-        F.when(accepted & ~action_absent, F.lit("CLICK")).alias("action"),
-        F.when(accepted, millis).alias("eventTime"),
+        ("reason", reason),
+        ("articleId", F.when(accepted, J.as_text(article))),
+        ("action", F.when(accepted & ~action_absent, F.lit("CLICK"))),
+        ("eventTime", F.when(accepted, millis)),
     ]
 
 
@@ -98,6 +101,19 @@ def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     return emit_fields(typed_fields(parsed, _CLICK_FIELDS), keep, _click_fields(value))
 
 
+ACCEPTED, REJECTED = "accepted", "rejected"
+
+
+def with_outcome(classified: DataFrame) -> DataFrame:
+    """Classified records with ``outcome`` (``accepted`` or ``rejected``) for
+    partitioning one decoded table into the typed table and the quarantine.
+    The raw value is kept only where it is needed, on rejected records."""
+    rejected_row = F.col("reason").isNotNull()
+    return classified.withColumn(
+        "outcome", F.when(rejected_row, F.lit(REJECTED)).otherwise(F.lit(ACCEPTED))
+    ).withColumn("value", F.when(rejected_row, F.col("value")))
+
+
 def accepted_clicks(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNull()).drop("reason")
 
@@ -145,9 +161,9 @@ def classify_counts(messages: DataFrame, value: str = "value") -> DataFrame:
     keep = [c for c in messages.columns if c not in _COUNT_FIELDS + ["reason"]]
     parsed = messages.withColumn(_PARSED, J.parse_fields(value, _COUNT_FIELDS))
     return emit_fields(typed_fields(parsed, _COUNT_FIELDS), keep, [
-        F.when(ok, J.as_text(p.getField("articleId"))).alias("articleId"),
-        F.when(ok, count_v).alias("count"),
-        F.when(ok, start_v).alias("windowStart"),
-        F.when(ok, end_v).alias("windowEnd"),
-        reason.alias("reason"),
+        ("articleId", F.when(ok, J.as_text(p.getField("articleId")))),
+        ("count", F.when(ok, count_v)),
+        ("windowStart", F.when(ok, start_v)),
+        ("windowEnd", F.when(ok, end_v)),
+        ("reason", reason),
     ])

@@ -50,9 +50,9 @@ def parse_aggregation_lines(lines: DataFrame) -> DataFrame:
     for f in _AGG_FIELDS[1:]:
         ok = ok & F.coalesce(F.col(f"_t_{f}").isin(J.INTEGRAL_TYPES), F.lit(False))
     out = emit_fields(typed_fields(parsed, _AGG_FIELDS), ["line_id", "host"], [
-        ok.alias("_ok"),
-        J.as_text(p.getField("articleId")).alias("articleId"),
-        *[J.as_long(p.getField(f)).alias(f) for f in _AGG_FIELDS[1:]],
+        ("_ok", ok),
+        ("articleId", J.as_text(p.getField("articleId"))),
+        *[(f, J.as_long(p.getField(f))) for f in _AGG_FIELDS[1:]],
     ])
     return out.where(F.col("_ok")).drop("_ok")
 

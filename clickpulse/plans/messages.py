@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse import schemas
 from clickpulse.operators import decode, export, topic, windows
 from clickpulse.session import new_work_dir
-from clickpulse.sinks.files import write_lines, write_table
+from clickpulse.sinks.files import write_lines
 from clickpulse.sources.tables import click_messages, offset_commits
 
 COUNTING_GROUP = "click-window-counter"
 
 TYPED_COLUMNS = ["ingest_seq", "kafka_partition", "kafka_offset", "articleId", "action", "eventTime"]
-QUARANTINE_COLUMNS = ["ingest_seq", "topic", "kafka_partition", "kafka_offset", "msg_key",
-                      "value", "broker_time", "reason"]
 
 
 def classify_click_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -34,26 +31,30 @@ def accepted_messages(spark: SparkSession, folder: str) -> DataFrame:
     return decode.accepted_clicks(decode.classify_clicks(click_messages(spark, folder)))
 
 
-def decode_click_messages(spark: SparkSession, folder: str, typed_path: str | None = None,
-                          quarantine_path: str | None = None) -> DataFrame:
-    """Decode the archived topic: write accepted events to a typed table and
-    rejected messages with their reasons to a quarantine table, then return
-    the typed table.
+def write_decoded(spark: SparkSession, folder: str, path: str) -> None:
+    """Parse every archived click record once and write the decoded table to
+    ``path``, partitioned by ``outcome``: ``outcome=accepted`` is the typed
+    table, ``outcome=rejected`` the quarantine (raw record and reason)."""
+    decoded = decode.with_outcome(decode.classify_clicks(click_messages(spark, folder)))
+    decoded.write.mode("errorifexists").partitionBy("outcome").parquet(path)
 
-    Paths default to fresh folders below the session's checkpoint root. The
-    payloads are parsed once; the decoded rows are kept on disk for the two
-    writes.
+
+def read_decoded_part(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One part of a decoded table (``accepted`` or ``rejected``)."""
+    return spark.read.parquet(path).where(F.col("outcome") == F.lit(outcome)).drop("outcome")
+
+
+def decode_click_messages(spark: SparkSession, folder: str, decoded_path: str | None = None) -> DataFrame:
+    """Decode the archived topic into a typed table of accepted events and a
+    quarantine of rejected messages with their reasons (the two parts of the
+    decoded table at ``decoded_path``), and return the typed table.
+
+    ``decoded_path`` defaults to a fresh folder below the session's
+    checkpoint root.
     """
-    typed_path = typed_path or new_work_dir(spark, "decoded-clicks")
-    quarantine_path = quarantine_path or new_work_dir(spark, "click-quarantine")
-    classified = decode.classify_clicks(click_messages(spark, folder)).persist(
-        StorageLevel.DISK_ONLY)
-    try:
-        write_table(decode.accepted_clicks(classified).select(*TYPED_COLUMNS), typed_path)
-        write_table(decode.rejected(classified).select(*QUARANTINE_COLUMNS), quarantine_path)
-    finally:
-        classified.unpersist()
-    return spark.read.parquet(typed_path)
+    decoded_path = decoded_path or new_work_dir(spark, "decoded-clicks")
+    write_decoded(spark, folder, decoded_path)
+    return read_decoded_part(spark, decoded_path, decode.ACCEPTED).select(*TYPED_COLUMNS)
 
 
 def backfill_counts(accepted: DataFrame) -> DataFrame:
@@ -63,23 +64,20 @@ def backfill_counts(accepted: DataFrame) -> DataFrame:
 
 
 def click_counts_backfill(spark: SparkSession, folder: str, output_path: str | None = None,
-                          quarantine_path: str | None = None) -> DataFrame:
+                          decoded_path: str | None = None) -> DataFrame:
     """The counting job in batch over the archived topic.
 
-    Every accepted click is counted per article and 5-second window, and all
-    windows are emitted: a bounded input has no late clicks. Count JSON lines
-    go to ``output_path``, rejected messages with reasons to
-    ``quarantine_path``. The result is read back from the written JSON lines.
+    Records are decoded once into a decoded table (typed clicks and the
+    quarantine of rejected records with reasons); every accepted click is
+    counted per article and 5-second window and all windows are emitted, as
+    a bounded input has no late clicks. Count JSON lines go to
+    ``output_path``; the result is read back from them.
     """
     output_path = output_path or new_work_dir(spark, "click-counts")
-    quarantine_path = quarantine_path or new_work_dir(spark, "click-quarantine")
-    classified = decode.classify_clicks(click_messages(spark, folder)).persist(
-        StorageLevel.DISK_ONLY)
-    try:
-        write_lines(backfill_counts(decode.accepted_clicks(classified)), "value", output_path)
-        write_table(decode.rejected(classified).select(*QUARANTINE_COLUMNS), quarantine_path)
-    finally:
-        classified.unpersist()
+    decoded_path = decoded_path or new_work_dir(spark, "decoded-clicks")
+    write_decoded(spark, folder, decoded_path)
+    accepted = read_decoded_part(spark, decoded_path, decode.ACCEPTED)
+    write_lines(backfill_counts(accepted), "value", output_path)
     return read_count_lines(spark, output_path)
 
 
