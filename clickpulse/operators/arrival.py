@@ -32,14 +32,21 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
 
 
 def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
-                     out: str = "seen", ranges: int | None = None) -> DataFrame:
-    """Add ``out``: the largest ``value`` over rows whose ``order`` is strictly
-    smaller (null for the first arrivals). Rows sharing an ``order`` value do
-    not see each other.
+                     out: str = "seen", ranges: int | None = None,
+                     keys: list[str] | None = None, tiebreak: list[str] | None = None) -> DataFrame:
+    """Add ``out``: the largest ``value`` over earlier rows (null for the first).
+
+    Rows are ordered by the numeric column ``order``; without ``tiebreak``,
+    rows sharing an ``order`` value do not see each other, with it they are
+    ordered by ``(order, *tiebreak)``, which must then be unique. With
+    ``keys`` the scan runs separately within each key.
 
     ``ranges`` sets how many arrival ranges share the work (default: the
-    session's shuffle partitions).
+    session's shuffle partitions). Range cuts come from approximate
+    quantiles of ``order`` over all rows, so even a key holding a large part
+    of the rows is spread over many tasks.
     """
+    keys = list(keys or [])
     n = _range_count(df, ranges)
     if n > 1:
         probs = [i / n for i in range(1, n)]
@@ -55,23 +62,32 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
     else:
         keyed = df.withColumn(_BUCKET, F.lit(0))
 
-    # Running maximum inside each arrival range; the frame ends one order value
-    # before the current row, so rows with an equal order are not earlier.
-    inside = Window.partitionBy(_BUCKET).orderBy(F.col(order)).rangeBetween(
-        Window.unboundedPreceding, -1
-    )
+    # Running maximum inside each (key, range). Without a tie-break the frame
+    # ends one order value before the current row, so equal orders are not
+    # earlier; with one, it ends one row before.
+    spec = Window.partitionBy(*keys, _BUCKET)
+    if tiebreak:
+        inside = spec.orderBy(F.col(order), *[F.col(c) for c in tiebreak]).rowsBetween(
+            Window.unboundedPreceding, -1)
+    else:
+        inside = spec.orderBy(F.col(order)).rangeBetween(Window.unboundedPreceding, -1)
     ranged = keyed.withColumn("_seen_inside", F.max(value).over(inside))
 
-    # Largest value of all earlier ranges: one row per range, so the table is
-    # as small as the number of ranges chosen above.
-    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # Largest value of the earlier ranges of the same key: one row per key
+    # and range.
+    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     prefix = (
-        ranged.groupBy(_BUCKET)
+        ranged.groupBy(*keys, _BUCKET)
         .agg(F.max(value).alias("_range_max"))
-        .select(_BUCKET, F.max("_range_max").over(before).alias("_seen_ranges"))
+        .select(*keys, _BUCKET, F.max("_range_max").over(before).alias("_seen_ranges"))
     )
+    # Without keys the table has one row per range, a bound fixed above, and
+    # is broadcast. With keys it grows with the keys, so it is joined on
+    # (keys, range), the partitioning the scan already has: only the small
+    # side moves.
+    prefix = F.broadcast(prefix) if not keys else prefix
     return (
-        ranged.join(F.broadcast(prefix), _BUCKET, "left")
+        ranged.join(prefix, [*keys, _BUCKET], "left")
         .withColumn(out, F.greatest("_seen_inside", "_seen_ranges"))
         .drop(_BUCKET, "_seen_inside", "_seen_ranges")
     )

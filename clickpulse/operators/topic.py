@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import epoch_ms
+from clickpulse.operators.arrival import with_seen_before
 from clickpulse.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
@@ -69,14 +70,19 @@ def consumer_lag(commits: DataFrame, messages: DataFrame,
     )
 
 
-def offset_rewinds(commits: DataFrame) -> DataFrame:
-    """Commits that moved a group backwards in a partition, and by how much."""
-    earlier = (
-        Window.partitionBy("group_id", "kafka_partition")
-        .orderBy("committed_at", "commit_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    marked = commits.withColumn("_high", F.max("committed_offset").over(earlier))
+def offset_rewinds(commits: DataFrame, ranges: int | None = None) -> DataFrame:
+    """Commits that moved a group backwards in a partition, and by how much:
+    a commit below the highest offset any earlier commit (by ``committed_at``,
+    then ``commit_id``) of the same group and partition committed.
+
+    The running maximum uses the range-split scan of
+    :func:`clickpulse.operators.arrival.with_seen_before`, so a partition
+    holding most commits is still spread over many tasks.
+    """
+    timed = commits.withColumn("_at", F.unix_micros("committed_at"))
+    marked = with_seen_before(timed, "_at", value="committed_offset", out="_high",
+                              ranges=ranges, keys=["group_id", "kafka_partition"],
+                              tiebreak=["commit_id"])
     return marked.where(F.col("committed_offset") < F.col("_high")).select(
         "commit_id", "group_id", "kafka_partition", "committed_offset",
         (F.col("_high") - F.col("committed_offset")).alias("rewound_by"),
