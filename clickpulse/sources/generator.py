@@ -13,7 +13,7 @@ run of any size is generated in parallel without passing through one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Ten articles; article i is dealt i times per deck of 1 + 2 + ... + 10 = 55.
@@ -46,6 +46,15 @@ def article_of_slot(slot: F.Column) -> F.Column:
     return F.floor((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * slot)) / F.lit(2.0)).cast("int")
 
 
+def _deck_order(order_key: F.Column, deck: F.Column) -> F.Column:
+    """The 55 slots of ``deck`` in the run's dealing order: sorted by a hash
+    of (order key, deck, slot)."""
+    return F.array_sort(F.transform(
+        F.sequence(F.lit(0), F.lit(DECK_SIZE - 1)),
+        lambda s: F.struct(F.xxhash64(order_key, deck, s).alias("h"), s.alias("slot")),
+    ))
+
+
 def generate_clicks(runs: DataFrame, decks_per_chunk: int = 4096) -> DataFrame:
     """The clicks of every valid run: ``run_id, seq, articleId, action, eventTime``."""
     r = valid_runs(runs).select(
@@ -66,11 +75,7 @@ def generate_clicks(runs: DataFrame, decks_per_chunk: int = 4096) -> DataFrame:
     last = F.least(first + F.lit(decks_per_chunk), F.col("decks")) - 1
     decks = spread.select("run_id", "n_events", "start_ms", "order_key", "step_ms",
                           F.explode(F.sequence(first, last)).alias("deck"))
-    shuffled = F.array_sort(F.transform(
-        F.sequence(F.lit(0), F.lit(DECK_SIZE - 1)),
-        lambda s: F.struct(F.xxhash64(F.col("order_key"), F.col("deck"), s).alias("h"),
-                           s.alias("slot")),
-    ))
+    shuffled = _deck_order(F.col("order_key"), F.col("deck"))
     dealt = decks.select("run_id", "n_events", "start_ms", "step_ms", "deck",
                          F.posexplode(shuffled).alias("pos", "card"))
     seq = F.col("deck") * F.lit(DECK_SIZE) + F.col("pos")
@@ -82,3 +87,34 @@ def generate_clicks(runs: DataFrame, decks_per_chunk: int = 4096) -> DataFrame:
         (F.col("start_ms") + seq * F.col("step_ms")).alias("eventTime"),
         "n_events",
     ).where(F.col("seq") < F.col("n_events")).drop("n_events")
+
+
+def rate_clicks(spark: SparkSession, n_events: int, events_per_second: int, start_ms: int,
+                order_key: str, live: bool = False) -> DataFrame:
+    """One run's clicks as a rate-limited stream, in ``seq`` order.
+
+    Spark's rate source numbers rows 0, 1, 2, ...; row ``seq`` gets the click
+    :func:`generate_clicks` gives it, and rows from ``n_events`` on are
+    dropped. With ``live`` rows are released at ``events_per_second``; else
+    each micro-batch holds one second's worth (the ``rate-micro-batch``
+    source), which makes runs repeatable.
+    """
+    if n_events < 1 or events_per_second <= 0:
+        raise ValueError("a run needs at least one event and a positive rate")
+    reader = spark.readStream
+    if live:
+        raw = reader.format("rate").option("rowsPerSecond", events_per_second).load()
+    else:
+        raw = (reader.format("rate-micro-batch").option("rowsPerBatch", events_per_second)
+               .option("startTimestamp", start_ms).option("advanceMillisPerBatch", 1000).load())
+    step = 1000 // events_per_second
+    seq = F.col("value")
+    deck = (seq / F.lit(DECK_SIZE)).cast("long")
+    pos = F.pmod(seq, F.lit(DECK_SIZE)).cast("int")
+    slot = F.element_at(_deck_order(F.lit(order_key), deck), pos + 1).getField("slot")
+    return raw.where(seq < F.lit(n_events)).select(
+        seq.alias("seq"),
+        article_of_slot(slot).cast("string").alias("articleId"),
+        F.lit("CLICK").alias("action"),
+        (F.lit(start_ms) + seq * F.lit(step)).cast("long").alias("eventTime"),
+    )
