@@ -142,3 +142,17 @@ def delayed_window_counts(events: DataFrame, delay_ms: int = 10000,
     m = mark_late(valid_events(events).select("seq", "articleId", "eventTime"), "seq",
                   delay_ms=delay_ms, ranges=ranges)
     return window_counts(m.where(~F.col("late")).select("articleId", "eventTime"))
+
+
+def late_clicks_by_partition(events: DataFrame, partition: str = "source_partition",
+                             ranges: int | None = None) -> DataFrame:
+    """Per source partition: valid clicks, those the zero-delay rule makes
+    late, and their share; partitions whose producers buffer or misclock
+    clicks stand out."""
+    m = mark_late(valid_events(events).select("seq", partition, "eventTime"), "seq",
+                  ranges=ranges)
+    return m.groupBy(partition).agg(
+        F.count(F.lit(1)).alias("clicks"),
+        F.sum(F.col("late").cast("long")).alias("late"),
+    ).select(partition, "clicks", "late",
+             (F.col("late").cast("double") / F.col("clicks").cast("double")).alias("late_share"))

@@ -135,3 +135,22 @@ def dedupe_by(df: DataFrame, key: str) -> DataFrame:
     Deduplication combines within each task first, so copies cost one row
     per task in the shuffle."""
     return df.dropDuplicates([key])
+
+
+def hot_article_share(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per window: valid clicks, the most-clicked article (ties to the
+    smallest id), its clicks and its share. Article counts are partial
+    aggregates before the shuffle, and the top article is an ordinary
+    ``min`` over (minus count, article), so no task collects a window's
+    articles."""
+    per_article = window_counts(valid_events(events).select("articleId", "eventTime"),
+                                size_ms=size_ms)
+    top = F.min(F.struct((-F.col("count")).alias("neg"), F.col("articleId")))
+    return per_article.groupBy("windowStart", "windowEnd").agg(
+        F.sum("count").cast("long").alias("clicks"), top.alias("_top")
+    ).select(
+        "windowStart", "windowEnd", "clicks",
+        F.col("_top.articleId").alias("top_article"),
+        (-F.col("_top.neg")).alias("top_clicks"),
+        ((-F.col("_top.neg")).cast("double") / F.col("clicks").cast("double")).alias("top_share"),
+    )

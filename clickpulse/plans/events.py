@@ -87,3 +87,13 @@ def late_count_corrections(spark: SparkSession, folder: str) -> DataFrame:
 def delayed_window_counts(spark: SparkSession, folder: str, delay_ms: int = 10000) -> DataFrame:
     """On-time window counts when the watermark trails by ``delay_ms``."""
     return arrival.delayed_window_counts(click_events(spark, folder), delay_ms=delay_ms)
+
+
+def hot_article_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 5-second window, the share of valid clicks the top article takes."""
+    return windows.hot_article_share(click_events(spark, folder))
+
+
+def late_clicks_by_partition(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source partition, the valid clicks the zero-delay rule makes late."""
+    return arrival.late_clicks_by_partition(click_events(spark, folder))

@@ -8,7 +8,8 @@ JOBS = [
     "article_totals", "window_totals", "count_json_records", "count_text_lines",
     "click_event_producer", "dedupe_landed_events", "partition_watermarks",
     "min_watermark_closed_counts", "backfill_late_drop", "arrival_disorder_classes",
-    "late_count_corrections", "delayed_window_counts",
+    "late_count_corrections", "delayed_window_counts", "hot_article_share",
+    "late_clicks_by_partition",
 ]
 
 
