@@ -129,12 +129,14 @@ def min_watermark_closed_counts(events: DataFrame, partition: str = "source_part
     return window_counts(closed.select("articleId", "eventTime"), "articleId", size_ms)
 
 
-def dedupe_by(df: DataFrame, key: str) -> DataFrame:
-    """Keep one row per ``key`` when rows sharing it are exact copies.
-
-    Deduplication combines within each task first, so copies cost one row
-    per task in the shuffle."""
-    return df.dropDuplicates([key])
+def dedupe_copies(df: DataFrame) -> DataFrame:
+    """Keep one row of each group of exact copies (rows equal in every column).
+
+    For a table whose rows sharing a key are promised to be copies, this is
+    one row per key. Grouping on all columns needs no aggregation buffer,
+    so Spark runs it as a hash aggregate that drops copies within each task
+    before the shuffle."""
+    return df.distinct()
 
 
 def hot_article_share(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:

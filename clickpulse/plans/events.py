@@ -55,8 +55,9 @@ def click_event_producer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_landed_events(spark: SparkSession, folder: str) -> DataFrame:
-    """The archive with the landing job's duplicate copies removed."""
-    return windows.dedupe_by(click_events(spark, folder), "seq")
+    """The archive with the landing job's duplicate copies removed: rows
+    sharing a ``seq`` are copies of one event, so one row per ``seq`` remains."""
+    return windows.dedupe_copies(click_events(spark, folder))
 
 
 def partition_watermarks(spark: SparkSession, folder: str) -> DataFrame:
