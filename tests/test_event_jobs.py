@@ -1,6 +1,6 @@
 import pytest
 
-from clickpulse.plans import events, reference_sql
+from clickpulse.plans import events, result_sql
 from tests.oracle import assert_same_rows
 
 JOBS = [
@@ -15,7 +15,7 @@ JOBS = [
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_result_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     df = getattr(events, name)(spark, folder)
-    assert_same_rows(df, folder, reference_sql(name))
+    assert_same_rows(df, folder, result_sql(name))

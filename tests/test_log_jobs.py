@@ -1,6 +1,6 @@
 import pytest
 
-from clickpulse.plans import logs, reference_sql
+from clickpulse.plans import logs, result_sql
 from tests.oracle import assert_same_rows
 
 JOBS = ["parse_tap_log", "parse_aggregation_log", "log_tap_vs_aggregation", "log_error_summary"]
@@ -8,9 +8,9 @@ JOBS = ["parse_tap_log", "parse_aggregation_log", "log_tap_vs_aggregation", "log
 
 @pytest.mark.parametrize("name", JOBS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_result_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
-    assert_same_rows(getattr(logs, name)(spark, folder), folder, reference_sql(name))
+    assert_same_rows(getattr(logs, name)(spark, folder), folder, result_sql(name))
 
 
 def test_tap_line_edges(spark):

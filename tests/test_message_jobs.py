@@ -3,7 +3,7 @@ import functools
 import pandas as pd
 import pytest
 
-from clickpulse.plans import messages, reference_sql
+from clickpulse.plans import messages, result_sql
 from tests import brute
 from tests.oracle import assert_same_rows, duck, rows_of_spark
 
@@ -13,9 +13,9 @@ SQL_JOBS = ["read_input_topic", "consumer_lag", "offset_rewinds", "partition_loa
 
 @pytest.mark.parametrize("name", SQL_JOBS)
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
-def test_matches_reference_sql(spark, request, which, name):
+def test_matches_result_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
-    assert_same_rows(getattr(messages, name)(spark, folder), folder, reference_sql(name))
+    assert_same_rows(getattr(messages, name)(spark, folder), folder, result_sql(name))
 
 
 @functools.lru_cache(maxsize=None)

@@ -12,7 +12,8 @@ from clickpulse.session import checkpoint_root
 from clickpulse.streaming.counting import windowed_counts
 from clickpulse.streaming.replay import ArchiveReplay, replay
 
-# The ten clicks of the reference's published console trace, in arrival order.
+# Ten clicks in arrival order, with the windows a zero-delay watermark closes
+# (CLOSED) and the one still open at the end (OPEN).
 TRACE = [("8", 1721157211797), ("7", 1721157212843), ("8", 1721157213843),
          ("9", 1721157214843), ("10", 1721157215843), ("8", 1721157216843),
          ("6", 1721157217843), ("4", 1721157218843), ("4", 1721157219843),
