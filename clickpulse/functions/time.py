@@ -22,9 +22,11 @@ def window_start(event_ms: str | Column, size_ms: int = WINDOW_MS) -> Column:
     """Start of the tumbling window holding ``event_ms``, floored toward minus infinity.
 
     ``pmod`` keeps the remainder non-negative, so -1 falls in [-size, 0).
+    A time within one window of the smallest 64-bit value has no window
+    start that fits, and gives null.
     """
     t = col_of(event_ms)
-    return t - F.pmod(t, F.lit(size_ms).cast("long"))
+    return F.try_subtract(t, F.pmod(t, F.lit(size_ms).cast("long")))
 
 
 def in_timestamp_range(event_ms: str | Column) -> Column:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import schemas
 from clickpulse.operators import decode, export, topic, windows
 from clickpulse.session import new_work_dir
 from clickpulse.sinks.files import write_lines
+from clickpulse.sinks.streams import read_output
 from clickpulse.sources.tables import click_messages, offset_commits
 
 COUNTING_GROUP = "click-window-counter"
@@ -83,7 +85,8 @@ def click_counts_backfill(spark: SparkSession, folder: str, output_path: str | N
 
 def read_count_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read count JSON lines back into typed columns beside the line itself."""
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    lines = read_output(spark, path, StructType([StructField("value", StringType())]),
+                        fmt="text").withColumnRenamed("value", "line")
     parsed = F.from_json("line", schemas.COUNT)
     return lines.select(
         parsed.getField("articleId").alias("articleId"),

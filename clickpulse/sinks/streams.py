@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.errors import AnalysisException
 
 BATCH = "batch_id"
 
@@ -22,20 +24,22 @@ class BatchChanges:
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH}={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, path: str, key: list[str], schema=None) -> DataFrame:
-    """The newest stored change of every key: the final state of an
-    update-mode stream. Empty when no batch produced rows."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema.add(BATCH, "int") if BATCH not in schema.fieldNames()
-                               else schema)
+def read_output(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
+    """A sink's output folder, or an empty result when nothing was written."""
     try:
-        changes = reader.parquet(path)
-    except Exception:  # no batch has written yet
-        if schema is None:
+        return spark.read.schema(schema).format(fmt).load(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err):
             raise
-        return spark.createDataFrame([], schema).drop(BATCH)
-    values = [c for c in changes.columns if c not in key and c != BATCH]
+        return spark.createDataFrame([], schema)
+
+
+def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: StructType) -> DataFrame:
+    """The newest stored change of every key: the final state of an
+    update-mode stream written by :class:`BatchChanges` with row ``schema``."""
+    stored = StructType([*schema.fields, StructField(BATCH, IntegerType())])
+    changes = read_output(spark, path, stored)
+    values = [c for c in schema.fieldNames() if c not in key]
     newest = F.max_by(F.struct(*values), F.col(BATCH))
     return changes.groupBy(*key).agg(newest.alias("_v")).select(*key, *[f"_v.{c}" for c in values])
 
