@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickpulse.functions import json as J
-from clickpulse.functions.formats import AGGREGATION_TEMPLATE_PREFIX
+from clickpulse.functions.formats import AGGREGATION_TEMPLATE, template_prefix
 from clickpulse.functions.time import window_start
 from clickpulse.operators.decode import PARSED, emit_fields, typed_fields
 
@@ -38,7 +38,7 @@ def parse_aggregation_lines(lines: DataFrame) -> DataFrame:
     """Counts from lines holding ``Aggregation: `` and a count JSON object with
     a string article and integer count and bounds; truncated or other lines
     give no row."""
-    prefix = AGGREGATION_TEMPLATE_PREFIX
+    prefix = template_prefix(AGGREGATION_TEMPLATE)
     candidates = lines.where(F.col("message").startswith(prefix)).select(
         "line_id", "host", F.substring("message", len(prefix) + 1, 1 << 30).alias("_body"))
     parsed = candidates.withColumn(PARSED, J.parse_fields("_body", _AGG_FIELDS))

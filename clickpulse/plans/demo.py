@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.formats import (
-    AGGREGATION_TEMPLATE_PREFIX,
-    TAP_TEMPLATE_PREFIX,
+    AGGREGATION_TEMPLATE,
+    TAP_TEMPLATE,
     count_json,
     event_text,
     templated,
@@ -36,8 +36,8 @@ def click_counts_local_run(spark: SparkSession, folder: str) -> DataFrame:
     clicks = generator.generate_clicks(demo_runs(spark, folder))
     events = clicks.select(
         "run_id", F.lit("event").alias("kind"),
-        templated(TAP_TEMPLATE_PREFIX, event_text()).alias("line"))
+        templated(TAP_TEMPLATE, event_text()).alias("line"))
     aggregations = run_window_counts(clicks).select(
         "run_id", F.lit("aggregation").alias("kind"),
-        templated(AGGREGATION_TEMPLATE_PREFIX, count_json()).alias("line"))
+        templated(AGGREGATION_TEMPLATE, count_json()).alias("line"))
     return events.unionByName(aggregations)

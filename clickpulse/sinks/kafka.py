@@ -32,3 +32,11 @@ def publish_events(events: DataFrame, servers: str, topic: str) -> None:
     which Spark retries."""
     (event_records(events).select("key", "value").write.format("kafka")
      .option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+
+
+def write_event_stream(events: DataFrame, servers: str, topic: str, checkpoint: str) -> DataStreamWriter:
+    """Stream click events to the event topic, keyed by article id (events
+    without an article are skipped); start it with ``.start()``."""
+    return (event_records(events).select("key", "value").writeStream.format("kafka")
+            .option("kafka.bootstrap.servers", servers).option("topic", topic)
+            .option("checkpointLocation", checkpoint).outputMode("append"))
