@@ -23,6 +23,7 @@ from clickpulse.functions.time import WINDOW_MS, window_start
 from clickpulse.operators.windows import valid_events, window_counts
 
 _BUCKET = "_arrival_range"
+_SUB = "_arrival_subrange"
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -33,7 +34,8 @@ def _range_count(df: DataFrame, ranges: int | None) -> int:
 
 def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
                      out: str = "seen", ranges: int | None = None,
-                     keys: list[str] | None = None, tiebreak: list[str] | None = None) -> DataFrame:
+                     keys: list[str] | None = None, tiebreak: list[str] | None = None,
+                     copies: bool = False) -> DataFrame:
     """Add ``out``: the largest ``value`` over earlier rows (null for the first).
 
     Rows are ordered by the numeric column ``order``; without ``tiebreak``,
@@ -45,27 +47,46 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
     session's shuffle partitions). Range cuts come from approximate
     quantiles of ``order`` over all rows, so even a key holding a large part
     of the rows is spread over many tasks.
+
+    ``copies`` declares that rows sharing an ``order`` value are exact
+    copies. An order value holding more than one range's worth of rows is
+    then split over several sub-ranges; a copy may see the other copies'
+    ``value``, which is its own, so any comparison of ``out`` with the row's
+    own ``value`` is unchanged.
     """
     keys = list(keys or [])
     n = _range_count(df, ranges)
-    if n > 1:
-        probs = [i / n for i in range(1, n)]
-        cuts = sorted(set(df.approxQuantile(order, probs, 1.0 / (4 * n))))
-    else:
-        cuts = []
+    cut_list = (df.approxQuantile(order, [i / n for i in range(1, n)], 1.0 / (4 * n))
+                if n > 1 else [])
+    cuts = sorted(set(cut_list))
     if cuts:
         splits = [float("-inf"), *cuts, float("inf")]
         keyed = Bucketizer(
             splits=splits, inputCol="_arrival_order", outputCol=_BUCKET, handleInvalid="keep"
         ).transform(df.withColumn("_arrival_order", F.col(order).cast("double")))
-        keyed = keyed.drop("_arrival_order").withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+        keyed = keyed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
     else:
-        keyed = df.withColumn(_BUCKET, F.lit(0))
+        keyed = df.withColumn(_BUCKET, F.lit(0)).withColumn("_arrival_order", F.lit(0.0))
+
+    # Order values that fill more than one range. Bucketizer puts such a
+    # value at the start of its range; with copies its rows are spread over
+    # sub-ranges 0..m-1 and the range's later rows follow as sub-range m.
+    hot = {v: cut_list.count(v) for v in cuts if cut_list.count(v) > 1} if copies and not tiebreak else {}
+    if hot:
+        spread = F.lit(0)
+        for v, m in hot.items():
+            at_v = F.col("_arrival_order") == F.lit(v)
+            in_range = F.col(_BUCKET) == F.lit(cuts.index(v) + 1)
+            spread = F.when(at_v, (F.rand(17) * m).cast("int")).when(in_range, F.lit(m)).otherwise(spread)
+        keyed = keyed.withColumn(_SUB, spread)
+    else:
+        keyed = keyed.withColumn(_SUB, F.lit(0))
+    keyed = keyed.drop("_arrival_order")
 
     # Running maximum inside each (key, range). Without a tie-break the frame
     # ends one order value before the current row, so equal orders are not
     # earlier; with one, it ends one row before.
-    spec = Window.partitionBy(*keys, _BUCKET)
+    spec = Window.partitionBy(*keys, _BUCKET, _SUB)
     if tiebreak:
         inside = spec.orderBy(F.col(order), *[F.col(c) for c in tiebreak]).rowsBetween(
             Window.unboundedPreceding, -1)
@@ -75,11 +96,12 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
 
     # Largest value of the earlier ranges of the same key: one row per key
     # and range.
-    before = Window.partitionBy(*keys).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*keys).orderBy(_BUCKET, _SUB)
+              .rowsBetween(Window.unboundedPreceding, -1))
     prefix = (
-        ranged.groupBy(*keys, _BUCKET)
+        ranged.groupBy(*keys, _BUCKET, _SUB)
         .agg(F.max(value).alias("_range_max"))
-        .select(*keys, _BUCKET, F.max("_range_max").over(before).alias("_seen_ranges"))
+        .select(*keys, _BUCKET, _SUB, F.max("_range_max").over(before).alias("_seen_ranges"))
     )
     # Without keys the table has one row per range, a bound fixed above, and
     # is broadcast. With keys it grows with the keys, so it is joined on
@@ -87,17 +109,20 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
     # side moves.
     prefix = F.broadcast(prefix) if not keys else prefix
     return (
-        ranged.join(prefix, [*keys, _BUCKET], "left")
+        ranged.join(prefix, [*keys, _BUCKET, _SUB], "left")
         .withColumn(out, F.greatest("_seen_inside", "_seen_ranges"))
-        .drop(_BUCKET, "_seen_inside", "_seen_ranges")
+        .drop(_BUCKET, _SUB, "_seen_inside", "_seen_ranges")
     )
 
 
 def mark_late(df: DataFrame, order: str, delay_ms: int = 0, size_ms: int = WINDOW_MS,
-              ranges: int | None = None) -> DataFrame:
+              ranges: int | None = None, copies: bool = True) -> DataFrame:
     """Add ``seen``, ``windowEnd`` and ``late``: a row is late when an earlier
-    arrival's time minus ``delay_ms`` reached the end of the row's window."""
-    s = with_seen_before(df, order, ranges=ranges)
+    arrival's time minus ``delay_ms`` reached the end of the row's window.
+
+    ``copies`` (the default) declares that rows sharing an arrival number
+    are copies of one event, as in an archive a landing job wrote twice."""
+    s = with_seen_before(df, order, ranges=ranges, copies=copies)
     w_end = window_start("eventTime", size_ms) + F.lit(size_ms).cast("long")
     return s.withColumn("windowEnd", w_end).withColumn(
         "late", F.coalesce(F.col("seen") - F.lit(delay_ms) >= F.col("windowEnd"), F.lit(False))

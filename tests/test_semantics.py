@@ -137,3 +137,25 @@ def test_merge_partial_counts_keeps_window_lengths_apart(spark):
     got = {(r["windowEnd"], r["count"], r["jobs"])
            for r in published.merge_partial_counts(table).collect()}
     assert got == {(5000, 6, 3), (60000, 7, 1)}
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows=st.lists(st.tuples(st.integers(0, 12), st.integers(0, 40000)), min_size=1, max_size=25),
+       hot=st.integers(0, 12), copies=st.integers(0, 80), ranges=st.sampled_from([2, 4, 8]))
+def test_hot_copies_spread_without_changing_lateness(spark, rows, hot, copies, ranges):
+    # Events made up for this test: one arrival number repeated as many exact copies.
+    by_seq = {}
+    for s, t in rows:
+        by_seq.setdefault(s, t)
+    events = [(s, t) for s, t in by_seq.items()]
+    hot_time = by_seq.get(hot, 1234)
+    events += [(hot, hot_time)] * copies
+    df = spark.createDataFrame([(s, "a", "CLICK", t, 0) for s, t in events], schemas.CLICK_EVENTS)
+    got = sorted((r["seq"], r["eventTime"], r["late"]) for r in
+                 arrival.mark_late(df, "seq", ranges=ranges).collect())
+    want = []
+    for s, t in events:
+        earlier = [t2 for s2, t2 in events if s2 < s]
+        end = t - t % 5000 + 5000
+        want.append((s, t, bool(earlier) and max(earlier) >= end))
+    assert got == sorted(want)
