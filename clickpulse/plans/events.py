@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import arrival, export, windows
+from clickpulse.session import new_work_dir
+from clickpulse.sinks.files import write_table
 from clickpulse.sources.tables import click_events
 
 
@@ -49,9 +51,19 @@ def count_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return export.count_text_lines(windows.article_window_counts(click_events(spark, folder)))
 
 
-def click_event_producer(spark: SparkSession, folder: str) -> DataFrame:
-    """Archived click events as keyed event-topic records."""
-    return export.event_records(click_events(spark, folder))
+def click_event_producer(spark: SparkSession, folder: str, topic_path: str | None = None) -> DataFrame:
+    """Publish archived click events as keyed event-topic records (key: the
+    article id; value: the event JSON with nulls written out). Events without
+    an article are skipped.
+
+    The records go to ``topic_path``, a folder standing in for the topic
+    (default: a fresh folder below the session's checkpoint root), and are
+    returned from there; :func:`clickpulse.sinks.kafka.publish_events` sends
+    the same records to a Kafka topic.
+    """
+    topic_path = topic_path or new_work_dir(spark, "event-topic")
+    write_table(export.event_records(click_events(spark, folder)), topic_path)
+    return spark.read.parquet(topic_path)
 
 
 def dedupe_landed_events(spark: SparkSession, folder: str) -> DataFrame:
