@@ -46,15 +46,25 @@ def article_of_slot(slot: F.Column) -> F.Column:
     return F.floor((F.lit(1.0) + F.sqrt(F.lit(1.0) + F.lit(8.0) * slot)) / F.lit(2.0)).cast("int")
 
 
+_SLOT_BITS = 63  # low six bits of a card hold its slot (0..54)
+
+
 def _deck_order(order_key: F.Column, deck: F.Column) -> F.Column:
-    """The 55 slots of ``deck`` in the run's dealing order: sorted by a hash
-    of (order key, deck, slot)."""
+    """The 55 slots of ``deck`` in the run's dealing order, as cards: a hash
+    of (order key, deck, slot) with the slot in its low six bits, sorted.
+    Sorting plain 64-bit numbers is cheap, and equal hash bits fall back to
+    slot order, so the order is fixed by the key alone."""
     return F.array_sort(F.transform(
         F.sequence(F.lit(0), F.lit(DECK_SIZE - 1)),
-        lambda s: F.struct(F.xxhash64(order_key, deck, s).alias("h"), s.alias("slot")),
+        lambda s: F.xxhash64(order_key, deck, s).bitwiseAND(F.lit(~_SLOT_BITS))
+        .bitwiseOR(s.cast("long")),
     ))
 
 
+def _slot(card: F.Column) -> F.Column:
+    return card.bitwiseAND(F.lit(_SLOT_BITS)).cast("int")
+
+
 def generate_clicks(runs: DataFrame, decks_per_chunk: int = 4096) -> DataFrame:
     """The clicks of every valid run: ``run_id, seq, articleId, action, eventTime``."""
     r = valid_runs(runs).select(
@@ -69,8 +79,11 @@ def generate_clicks(runs: DataFrame, decks_per_chunk: int = 4096) -> DataFrame:
         .alias("chunk"),
     )
     # One row per chunk is cheap to shuffle; hashing on (run, chunk) spreads
-    # the expansion of large runs over all tasks.
-    spread = chunks.repartition("run_id", "chunk")
+    # the expansion of large runs over all tasks. The partition count is
+    # given, so adaptive execution does not merge the tiny chunk rows back
+    # into one task.
+    parts = int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    spread = chunks.repartition(parts, "run_id", "chunk")
     first = F.col("chunk") * F.lit(decks_per_chunk)
     last = F.least(first + F.lit(decks_per_chunk), F.col("decks")) - 1
     decks = spread.select("run_id", "n_events", "start_ms", "order_key", "step_ms",
@@ -82,7 +95,7 @@ def generate_clicks(runs: DataFrame, decks_per_chunk: int = 4096) -> DataFrame:
     return dealt.select(
         "run_id",
         seq.alias("seq"),
-        article_of_slot(F.col("card.slot")).cast("string").alias("articleId"),
+        article_of_slot(_slot(F.col("card"))).cast("string").alias("articleId"),
         F.lit("CLICK").alias("action"),
         (F.col("start_ms") + seq * F.col("step_ms")).alias("eventTime"),
         "n_events",
@@ -111,7 +124,7 @@ def rate_clicks(spark: SparkSession, n_events: int, events_per_second: int, star
     seq = F.col("value")
     deck = (seq / F.lit(DECK_SIZE)).cast("long")
     pos = F.pmod(seq, F.lit(DECK_SIZE)).cast("int")
-    slot = F.element_at(_deck_order(F.lit(order_key), deck), pos + 1).getField("slot")
+    slot = _slot(F.element_at(_deck_order(F.lit(order_key), deck), pos + 1))
     return raw.where(seq < F.lit(n_events)).select(
         seq.alias("seq"),
         article_of_slot(slot).cast("string").alias("articleId"),
