@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: str = "latest",
-                  group_id_prefix: str | None = None, max_offsets_per_trigger: int | None = None) -> dict:
+                  group_id_prefix: str | None = None, max_offsets_per_trigger: int | None = None,
+                  starting_timestamp_ms: int | None = None) -> dict:
     """Reader options for one topic: brokers, subscription, where a fresh
-    start begins, and an optional bound on records per micro-batch."""
+    start begins (the latest offsets, or the first record appended at or
+    after ``starting_timestamp_ms``), and an optional bound on records per
+    micro-batch. Records lost to retention fail the query (Spark's default)
+    rather than being skipped."""
     opts = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
     }
+    if starting_timestamp_ms is not None:
+        opts["startingTimestamp"] = str(starting_timestamp_ms)
     if group_id_prefix:
         opts["groupIdPrefix"] = group_id_prefix
     if max_offsets_per_trigger:
