@@ -169,3 +169,29 @@ def future_event_times(accepted: DataFrame) -> DataFrame:
     return accepted.where(ahead > 0).select(
         "ingest_seq", "articleId", "eventTime", "broker_time", ahead.alias("ahead_ms")
     )
+
+
+def retry_inflated_counts(accepted_records: DataFrame, size_ms: int = 5000) -> DataFrame:
+    """Per article and window of accepted topic records (one per offset): the
+    count the job makes (``counted``), the count with producer retries
+    removed (one per partition, key and payload), and the difference;
+    windows without retries are left out.
+
+    A payload decodes to one article and time, so grouping on the payload
+    with its decoded fields keeps a hash aggregate; both groupings combine
+    partially before their shuffles.
+    """
+    payloads = accepted_records.groupBy(
+        "kafka_partition", "msg_key", "value", "articleId", "eventTime"
+    ).agg(F.count(F.lit(1)).alias("_offsets"))
+    start = F.col("eventTime") - F.pmod("eventTime", F.lit(size_ms).cast("long"))
+    per_window = payloads.groupBy("articleId", start.alias("windowStart")).agg(
+        F.sum("_offsets").cast("long").alias("counted"),
+        F.count(F.lit(1)).alias("without_retries"),
+    )
+    return per_window.where(F.col("counted") > F.col("without_retries")).select(
+        "articleId", "windowStart",
+        (F.col("windowStart") + F.lit(size_ms).cast("long")).alias("windowEnd"),
+        "counted", "without_retries",
+        (F.col("counted") - F.col("without_retries")).alias("retries"),
+    )

@@ -139,3 +139,11 @@ def resume_from_commits(spark: SparkSession, folder: str, group: str = COUNTING_
     again = topic.records_from_commits(records, offset_commits(spark, folder), group)
     accepted = decode.accepted_clicks(decode.classify_clicks(again))
     return windows.window_counts(accepted.select("articleId", "eventTime"))
+
+
+def retry_inflated_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per article and 5-second window, how many clicks producer retries add
+    to the count: accepted topic records against their distinct payloads."""
+    records = topic.distinct_records(click_messages(spark, folder))
+    accepted = decode.accepted_clicks(decode.classify_clicks(records))
+    return topic.retry_inflated_counts(accepted)

@@ -94,3 +94,25 @@ def test_backfill_counts_sum_to_accepted(spark, small_dir):
     counts = messages.click_counts_backfill(spark, small_dir)
     accepted = messages.decode_click_messages(spark, small_dir).count()
     assert counts.agg({"count": "sum"}).first()[0] == accepted
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_retry_inflated_counts_match_plain_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    con = duck(folder)
+    firsts = con.sql("SELECT kafka_partition, arg_min_null(msg_key, ingest_seq), "
+                     "arg_min_null(value, ingest_seq) FROM click_messages "
+                     "GROUP BY topic, kafka_partition, kafka_offset").fetchall()
+    from collections import Counter
+    counted, payloads = Counter(), {}
+    for part, key, value in firsts:
+        reason, art, _, ms = brute.classify_click(value)
+        if reason is None:
+            w = ms - ms % 5000
+            counted[(art, w)] += 1
+            payloads[(part, key, bytes(value))] = (art, w)
+    distinct = Counter(payloads.values())
+    expected = {(a, w, w + 5000, c, distinct[(a, w)], c - distinct[(a, w)])
+                for (a, w), c in counted.items() if c > distinct[(a, w)]}
+    got = set(rows_of_spark(messages.retry_inflated_counts(spark, folder)))
+    assert got == expected
