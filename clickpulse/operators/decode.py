@@ -51,37 +51,51 @@ def emit_fields(df: DataFrame, keep: list[str], outputs: list[tuple[str, Column]
     return computed.select(*keep, F.inline(F.array(passed)))
 
 
-def _click_fields(value: str) -> list[tuple[str, Column]]:
-    """Reason and typed fields of a click payload, as named columns."""
+def _click_checks(value: str) -> list[Column]:
+    """Per-field checks of a click payload, each a small expression over the
+    parsed payload and its field types."""
     p = F.col(_PARSED)
-    article, action, event_time = p.getField("articleId"), p.getField("action"), p.getField("eventTime")
-    t_article, t_action, t_time = F.col("_t_articleId"), F.col("_t_action"), F.col("_t_eventTime")
-
+    action = p.getField("action")
+    t_article, t_action = F.col("_t_articleId"), F.col("_t_action")
     action_absent = t_action.isNull() | (t_action == F.lit("VOID"))
     action_ok = (
         action_absent
         | ((t_action == F.lit("STRING")) & (J.as_text(action) == F.lit("CLICK")))
         | (t_action.isin(J.INTEGRAL_TYPES) & (J.as_long(action) == F.lit(0)))
     )
-    millis = J.integer_millis(event_time, t_time)
-    time_ok = millis.isNotNull() & in_timestamp_range(millis)
     article_ok = (
         t_article.isNotNull() & (t_article != F.lit("VOID"))
         & ~t_article.startswith("OBJECT") & ~t_article.startswith("ARRAY")
     )
-    reason = (
+    return [
+        J.is_malformed(p, value).alias("_malformed"),
+        action_absent.alias("_action_absent"),
+        action_ok.alias("_action_ok"),
+        J.integer_millis(p.getField("eventTime"), F.col("_t_eventTime")).alias("_millis"),
+        article_ok.alias("_article_ok"),
+    ]
+
+
+def _click_reason(value: str) -> Column:
+    """The first failing check, from the check columns."""
+    millis = F.col("_millis")
+    return (
         F.when(F.col(value).isNull(), F.lit("null_payload"))
-        .when(J.is_malformed(p, value), F.lit("malformed"))
-        .when(~action_ok, F.lit("bad_action"))
-        .when(~time_ok, F.lit("bad_event_time"))
-        .when(~article_ok, F.lit("bad_article_id"))
+        .when(F.col("_malformed"), F.lit("malformed"))
+        .when(~F.col("_action_ok"), F.lit("bad_action"))
+        .when(millis.isNull() | ~in_timestamp_range(millis), F.lit("bad_event_time"))
+        .when(~F.col("_article_ok"), F.lit("bad_article_id"))
     )
-    accepted = reason.isNull()
+
+
+def _click_fields() -> list[tuple[str, Column]]:
+    """Reason and typed fields of a click payload, from the reason column."""
+    accepted = F.col("_reason").isNull()
     return [
-        ("reason", reason),
-        ("articleId", F.when(accepted, J.as_text(article))),
-        ("action", F.when(accepted & ~action_absent, F.lit("CLICK"))),
-        ("eventTime", F.when(accepted, millis)),
+        ("reason", F.col("_reason")),
+        ("articleId", F.when(accepted, J.as_text(F.col(_PARSED).getField("articleId")))),
+        ("action", F.when(accepted & ~F.col("_action_absent"), F.lit("CLICK"))),
+        ("eventTime", F.when(accepted, F.col("_millis"))),
     ]
 
 
@@ -98,7 +112,12 @@ def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     """
     keep = [c for c in messages.columns if c not in _CLICK_FIELDS + ["reason"]]
     parsed = messages.withColumn(_PARSED, J.parse_fields(value, _CLICK_FIELDS))
-    return emit_fields(typed_fields(parsed, _CLICK_FIELDS), keep, _click_fields(value))
+    # Small steps: field types, per-field checks, the reason, then outputs.
+    # One large expression would exceed the size whole-stage code generation
+    # compiles and fall back to interpreted evaluation.
+    checked = typed_fields(parsed, _CLICK_FIELDS).select("*", *_click_checks(value))
+    reasoned = checked.select("*", _click_reason(value).alias("_reason"))
+    return emit_fields(reasoned, keep, _click_fields())
 
 
 ACCEPTED, REJECTED = "accepted", "rejected"
