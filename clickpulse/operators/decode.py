@@ -26,12 +26,11 @@ CLICK_REASONS = ["null_payload", "malformed", "bad_action", "bad_event_time", "b
 COUNT_REASONS = ["null_payload", "malformed", "bad_article_id", "bad_count", "bad_window"]
 
 PARSED = "_payload"
-_PARSED = PARSED
 
 
 def typed_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
     """Add ``_t_<field>``, the JSON type of each payload field, computed once."""
-    p = F.col(_PARSED)
+    p = F.col(PARSED)
     return parsed.select(
         "*", *[J.json_type(p.getField(f)).alias(f"_t_{f}") for f in fields]
     )
@@ -40,11 +39,9 @@ def typed_fields(parsed: DataFrame, fields: list[str]) -> DataFrame:
 def emit_fields(df: DataFrame, keep: list[str], outputs: list[tuple[str, Column]]) -> DataFrame:
     """Project ``keep`` plus the decoded ``outputs``.
 
-    The outputs are computed together in one projection, where whole-stage
-    code generation evaluates their shared parts (the parsed payload, the
-    reason) once per record. They then leave through a one-row ``inline``
-    generator, so filters on them (``reason IS NULL``, say) stay above it
-    instead of being rewritten onto the raw payload.
+    The outputs leave through a one-row ``inline`` generator, so filters on
+    them (``reason IS NULL``, say) stay above it instead of being rewritten
+    onto the raw payload, which would parse each record once per reference.
     """
     computed = df.select(*keep, *[c.alias(n) for n, c in outputs])
     passed = F.struct(*[F.col(n) for n, _ in outputs])
@@ -54,7 +51,7 @@ def emit_fields(df: DataFrame, keep: list[str], outputs: list[tuple[str, Column]
 def _click_checks(value: str) -> list[Column]:
     """Per-field checks of a click payload, each a small expression over the
     parsed payload and its field types."""
-    p = F.col(_PARSED)
+    p = F.col(PARSED)
     action = p.getField("action")
     t_article, t_action = F.col("_t_articleId"), F.col("_t_action")
     action_absent = t_action.isNull() | (t_action == F.lit("VOID"))
@@ -93,7 +90,7 @@ def _click_fields() -> list[tuple[str, Column]]:
     accepted = F.col("_reason").isNull()
     return [
         ("reason", F.col("_reason")),
-        ("articleId", F.when(accepted, J.as_text(F.col(_PARSED).getField("articleId")))),
+        ("articleId", F.when(accepted, J.as_text(F.col(PARSED).getField("articleId")))),
         ("action", F.when(accepted & ~F.col("_action_absent"), F.lit("CLICK"))),
         ("eventTime", F.when(accepted, F.col("_millis"))),
     ]
@@ -111,7 +108,7 @@ def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     the live job and backfills decode alike.
     """
     keep = [c for c in messages.columns if c not in _CLICK_FIELDS + ["reason"]]
-    parsed = messages.withColumn(_PARSED, J.parse_fields(value, _CLICK_FIELDS))
+    parsed = messages.withColumn(PARSED, J.parse_fields(value, _CLICK_FIELDS))
     # Small steps: field types, per-field checks, the reason, then outputs.
     # One large expression would exceed the size whole-stage code generation
     # compiles and fall back to interpreted evaluation.
@@ -159,30 +156,38 @@ def classify_counts(messages: DataFrame, value: str = "value") -> DataFrame:
     not a JSON integer or below 1; a quoted count is bad), ``bad_window``
     (a bound missing or not an integer, or the end not after the start).
     """
-    p = F.col(_PARSED)
-    count_v = J.as_long(p.getField("count"))
-    start_v = J.as_long(p.getField("windowStart"))
-    end_v = J.as_long(p.getField("windowEnd"))
+    p = F.col(PARSED)
 
     def integral(field: str) -> Column:
-        return F.col(f"_t_{field}").isin(J.INTEGRAL_TYPES)
+        return F.coalesce(F.col(f"_t_{field}").isin(J.INTEGRAL_TYPES), F.lit(False))
 
+    keep = [c for c in messages.columns if c not in _COUNT_FIELDS + ["reason"]]
+    parsed = messages.withColumn(PARSED, J.parse_fields(value, _COUNT_FIELDS))
+    checked = typed_fields(parsed, _COUNT_FIELDS).select(
+        "*",
+        J.is_malformed(p, value).alias("_malformed"),
+        F.coalesce(F.col("_t_articleId") == F.lit("STRING"), F.lit(False)).alias("_article_ok"),
+        J.as_long(p.getField("count")).alias("_count"),
+        J.as_long(p.getField("windowStart")).alias("_start"),
+        J.as_long(p.getField("windowEnd")).alias("_end"),
+        integral("count").alias("_count_int"),
+        (integral("windowStart") & integral("windowEnd")).alias("_bounds_int"),
+    )
+    count_v, start_v, end_v = F.col("_count"), F.col("_start"), F.col("_end")
     reason = (
         F.when(F.col(value).isNull(), F.lit("null_payload"))
-        .when(J.is_malformed(p, value), F.lit("malformed"))
-        .when(F.coalesce(F.col("_t_articleId") != F.lit("STRING"), F.lit(True)),
-              F.lit("bad_article_id"))
-        .when(~integral("count") | count_v.isNull() | (count_v < 1), F.lit("bad_count"))
-        .when(~integral("windowStart") | ~integral("windowEnd") | start_v.isNull()
-              | end_v.isNull() | (end_v <= start_v), F.lit("bad_window"))
+        .when(F.col("_malformed"), F.lit("malformed"))
+        .when(~F.col("_article_ok"), F.lit("bad_article_id"))
+        .when(~F.col("_count_int") | count_v.isNull() | (count_v < 1), F.lit("bad_count"))
+        .when(~F.col("_bounds_int") | start_v.isNull() | end_v.isNull() | (end_v <= start_v),
+              F.lit("bad_window"))
     )
-    ok = reason.isNull()
-    keep = [c for c in messages.columns if c not in _COUNT_FIELDS + ["reason"]]
-    parsed = messages.withColumn(_PARSED, J.parse_fields(value, _COUNT_FIELDS))
-    return emit_fields(typed_fields(parsed, _COUNT_FIELDS), keep, [
+    reasoned = checked.select("*", reason.alias("_reason"))
+    ok = F.col("_reason").isNull()
+    return emit_fields(reasoned, keep, [
         ("articleId", F.when(ok, J.as_text(p.getField("articleId")))),
         ("count", F.when(ok, count_v)),
         ("windowStart", F.when(ok, start_v)),
         ("windowEnd", F.when(ok, end_v)),
-        ("reason", reason),
+        ("reason", F.col("_reason")),
     ])
