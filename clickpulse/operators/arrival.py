@@ -15,6 +15,8 @@ row per range.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,12 +73,14 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
     # Order values that fill more than one range. Bucketizer puts such a
     # value at the start of its range; with copies its rows are spread over
     # sub-ranges 0..m-1 and the range's later rows follow as sub-range m.
-    hot = {v: cut_list.count(v) for v in cuts if cut_list.count(v) > 1} if copies and not tiebreak else {}
+    repeats = Counter(cut_list)
+    hot = {v: m for v, m in repeats.items() if m > 1} if copies and not tiebreak else {}
     if hot:
+        position = {v: i for i, v in enumerate(cuts)}
         spread = F.lit(0)
         for v, m in hot.items():
             at_v = F.col("_arrival_order") == F.lit(v)
-            in_range = F.col(_BUCKET) == F.lit(cuts.index(v) + 1)
+            in_range = F.col(_BUCKET) == F.lit(position[v] + 1)
             spread = F.when(at_v, (F.rand(17) * m).cast("int")).when(in_range, F.lit(m)).otherwise(spread)
         keyed = keyed.withColumn(_SUB, spread)
     else:
