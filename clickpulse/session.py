@@ -15,8 +15,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, staged replays and job outputs live below it, so
     they survive the loss of any executor. Only a local session without the
-    setting gets a fresh temporary folder of its own, which is then recorded
-    in the session so that later calls agree.
+    setting gets a fresh temporary folder of its own, recorded as the
+    context's checkpoint folder so that later calls agree.
     """
     root = spark.conf.get(_CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -26,10 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         raise ValueError(
             f"{_CHECKPOINT_KEY} is not set; point it at a folder every executor can reach"
         )
-    root = tempfile.mkdtemp(prefix="clickpulse-")
-    spark.conf.set(_CHECKPOINT_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clickpulse-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
