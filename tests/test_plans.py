@@ -41,3 +41,11 @@ def test_lateness_scan_shuffles_by_range_not_into_one_task(spark, small_dir):
         below = plan[m.end():m.end() + 400]
         assert "HashAggregate(keys=[_arrival_range" in below
     assert "Python" not in plan
+
+
+def test_decoded_fields_are_compiled_by_whole_stage_codegen(spark, small_dir):
+    plan = executed(messages.accepted_messages(spark, small_dir))
+    steps = [line for line in plan.split("\n") if "AS _reason" in line or "AS _millis" in line]
+    assert steps
+    for line in steps:
+        assert re.match(r"^[\s:+-]*\*\(\d+\) Project", line), line[:120]
