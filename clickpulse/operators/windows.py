@@ -156,3 +156,47 @@ def hot_article_share(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
         (-F.col("_top.neg")).alias("top_clicks"),
         ((-F.col("_top.neg")).cast("double") / F.col("clicks").cast("double")).alias("top_share"),
     )
+
+
+def idle_partition_windows(events: DataFrame, partition: str = "source_partition",
+                           size_ms: int = WINDOW_MS) -> DataFrame:
+    """Windows that a minimum-over-partitions watermark still holds open at the
+    end of the input although the fastest partition has passed them.
+
+    A partition's watermark is its largest valid event time. With one shared
+    watermark a window closes once any partition passes its end; with the
+    minimum over partitions it waits for the slowest, so a partition that
+    falls silent holds every later window open. Per held window: its clicks,
+    how many partitions are still below its end (``lagging_partitions``),
+    the slowest partition and its watermark, and ``wait_ms``, how far the
+    fastest partition has run past the window's end while the window waits.
+
+    The per-partition watermarks (one row per topic partition, a bound set
+    by the topic, not the data) enter as one scalar subquery holding the
+    bounds, the slowest partition and the sorted watermarks each window
+    counts against. Windows outside the held range are filtered before the
+    count's shuffle.
+    """
+    v = valid_events(events)
+    per = v.groupBy(partition).agg(F.max("eventTime").alias("_wm"))
+    marks = per.agg(F.struct(
+        F.max("_wm").alias("fastest"),
+        F.min(F.struct(F.col("_wm").alias("wm"), F.col(partition).alias("p"))).alias("slowest"),
+        F.array_sort(F.collect_list("_wm")).alias("sorted"),
+    )).scalar()
+    fastest, slowest = marks.getField("fastest"), marks.getField("slowest")
+    end = window_start("eventTime", size_ms) + F.lit(size_ms).cast("long")
+    held = v.where((end > slowest.getField("wm")) & (end <= fastest))
+    counts = window_counts(held.select("eventTime"), key=[], size_ms=size_ms,
+                           count_col="clicks")
+    w_end = F.col("windowEnd")
+    # A subquery may not sit inside a lambda, so the sorted watermarks are a
+    # column first.
+    with_marks = counts.select("*", marks.getField("sorted").alias("_marks"))
+    return with_marks.select(
+        "windowStart", "windowEnd", "clicks",
+        F.size(F.filter("_marks", lambda m: m < w_end)).alias("lagging_partitions"),
+        slowest.getField("p").alias("slowest_partition"),
+        slowest.getField("wm").alias("slowest_watermark"),
+        (fastest - w_end).alias("wait_ms"),
+    )

@@ -110,3 +110,9 @@ def hot_article_share(spark: SparkSession, folder: str) -> DataFrame:
 def late_clicks_by_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Per source partition, the valid clicks the zero-delay rule makes late."""
     return arrival.late_clicks_by_partition(click_events(spark, folder))
+
+
+def idle_partition_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Windows the slowest partition's watermark holds open at the end of the
+    archive although the fastest partition has passed them."""
+    return windows.idle_partition_windows(click_events(spark, folder))
