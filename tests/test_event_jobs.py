@@ -1,4 +1,9 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+from clickpulse import schemas
+from clickpulse.operators import windows
 
 from clickpulse.plans import events, result_sql
 from tests.oracle import assert_same_rows
@@ -9,7 +14,7 @@ JOBS = [
     "click_event_producer", "dedupe_landed_events", "partition_watermarks",
     "min_watermark_closed_counts", "backfill_late_drop", "arrival_disorder_classes",
     "late_count_corrections", "delayed_window_counts", "hot_article_share",
-    "late_clicks_by_partition",
+    "late_clicks_by_partition", "idle_partition_windows",
 ]
 
 
@@ -19,3 +24,47 @@ def test_matches_result_sql(spark, request, which, name):
     folder = request.getfixturevalue(which)
     df = getattr(events, name)(spark, folder)
     assert_same_rows(df, folder, result_sql(name))
+
+
+def _held_windows_by_loop(rows):
+    """Held windows, counted one row at a time."""
+    valid = [(p, t) for _, a, act, t, p in rows
+             if a is not None and t is not None and act in (None, "CLICK")]
+    marks = {}
+    for p, t in valid:
+        marks[p] = max(marks.get(p, t), t)
+    if not marks:
+        return []
+    fastest = max(marks.values())
+    slow_wm, slow_p = min((wm, p) for p, wm in marks.items())
+    clicks = {}
+    for _, t in valid:
+        end = t - t % 5000 + 5000
+        if slow_wm < end <= fastest:
+            clicks[end] = clicks.get(end, 0) + 1
+    return sorted(
+        (end - 5000, end, n, sum(1 for wm in marks.values() if wm < end), slow_p, slow_wm,
+         fastest - end)
+        for end, n in clicks.items())
+
+
+def test_a_silent_partition_holds_later_windows(spark):
+    # Partition 2 stops at 4,999, partition 1 at 6,000, partition 0 runs on
+    # to 17,000; rows include a copy, a null article, a VIEW and a time
+    # before 1970.
+    rows = [(1, "a", "CLICK", 1000, 0), (2, "b", None, 4999, 2), (3, "a", "CLICK", 6000, 1),
+            (3, "a", "CLICK", 6000, 1), (4, None, "CLICK", 20000, 1), (5, "c", "VIEW", 30000, 0),
+            (6, "a", "CLICK", 12000, 0), (7, "b", "CLICK", 17000, 0), (8, "a", "CLICK", -1, 1)]
+    df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
+    got = sorted(tuple(r) for r in windows.idle_partition_windows(df).collect())
+    assert got == _held_windows_by_loop(rows)
+    assert [g[:4] for g in got] == [(0, 5000, 2, 1), (5000, 10000, 2, 2), (10000, 15000, 1, 2)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-8000, 40000)), min_size=1, max_size=40))
+def test_held_windows_equal_a_loop(spark, events):
+    rows = [(i, "a", "CLICK", t, p) for i, (p, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
+    got = sorted(tuple(r) for r in windows.idle_partition_windows(df).collect())
+    assert got == _held_windows_by_loop(rows)
