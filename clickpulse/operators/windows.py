@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import WINDOW_MS, in_timestamp_range, window_start
@@ -200,3 +200,27 @@ def idle_partition_windows(events: DataFrame, partition: str = "source_partition
         slowest.getField("wm").alias("slowest_watermark"),
         (fastest - w_end).alias("wait_ms"),
     )
+
+
+def top_articles(events: DataFrame, k: int = 3, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per window, the ``k`` most-clicked articles with their rank (1 is the
+    most clicked; equal counts rank by article id) and share of the window's
+    clicks.
+
+    The rank is a ``row_number`` kept at ``<= k``, which Spark plans as a
+    window group limit: each task keeps only its top ``k`` per window before
+    the shuffle, so a window with many articles never gathers them all in
+    one task.
+    """
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    per_article = window_counts(valid_events(events).select("articleId", "eventTime"),
+                                size_ms=size_ms)
+    by_count = Window.partitionBy("windowStart").orderBy(F.col("count").desc(), F.col("articleId"))
+    totals = per_article.groupBy("windowStart").agg(F.sum("count").cast("long").alias("_clicks"))
+    ranked = (per_article.withColumn("rank", F.row_number().over(by_count))
+              .where(F.col("rank") <= F.lit(k)))
+    return ranked.join(totals, "windowStart").select(
+        "windowStart", "windowEnd", "rank", "articleId", "count",
+        (F.col("count").cast("double") / F.col("_clicks").cast("double")).alias("share"),
+    )

@@ -116,3 +116,8 @@ def idle_partition_windows(spark: SparkSession, folder: str) -> DataFrame:
     """Windows the slowest partition's watermark holds open at the end of the
     archive although the fastest partition has passed them."""
     return windows.idle_partition_windows(click_events(spark, folder))
+
+
+def top_articles_per_window(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Per 5-second window, the ``k`` most-clicked articles and their shares."""
+    return windows.top_articles(click_events(spark, folder), k=k)

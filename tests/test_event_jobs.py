@@ -14,7 +14,7 @@ JOBS = [
     "click_event_producer", "dedupe_landed_events", "partition_watermarks",
     "min_watermark_closed_counts", "backfill_late_drop", "arrival_disorder_classes",
     "late_count_corrections", "delayed_window_counts", "hot_article_share",
-    "late_clicks_by_partition", "idle_partition_windows",
+    "late_clicks_by_partition", "idle_partition_windows", "top_articles_per_window",
 ]
 
 
@@ -68,3 +68,38 @@ def test_held_windows_equal_a_loop(spark, events):
     df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
     got = sorted(tuple(r) for r in windows.idle_partition_windows(df).collect())
     assert got == _held_windows_by_loop(rows)
+
+
+def _top_by_loop(rows, k):
+    counts = {}
+    for _, a, act, t, _ in rows:
+        if a is not None and t is not None and act in (None, "CLICK"):
+            key = (t - t % 5000, a)
+            counts[key] = counts.get(key, 0) + 1
+    out = []
+    for start in sorted({s for s, _ in counts}):
+        here = sorted(((n, a) for (s, a), n in counts.items() if s == start),
+                      key=lambda x: (-x[0], x[1].encode("utf-8")))
+        total = sum(n for n, _ in here)
+        out += [(start, start + 5000, i + 1, a, n, n / total) for i, (n, a) in enumerate(here[:k])]
+    return sorted(out)
+
+
+def test_top_articles_rank_ties_by_id_and_skip_invalid_rows(spark):
+    rows = [(1, "b", "CLICK", 100, 0), (2, "a", None, 200, 1), (3, "c", "CLICK", 300, 0),
+            (3, "c", "CLICK", 300, 0), (4, "d", "VIEW", 400, 0), (5, None, "CLICK", 500, 0),
+            (6, " a", "CLICK", 600, 1), (7, "a", "CLICK", -4000, 0), (8, "b", "click", 700, 0)]
+    df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
+    got = sorted(tuple(r) for r in windows.top_articles(df, k=2).collect())
+    assert got == _top_by_loop(rows, 2)
+    assert [(g[2], g[3], g[4]) for g in got if g[0] == 0] == [(1, "c", 2), (2, " a", 1)]
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["1", "2", "10", "x"]), st.integers(-6000, 16000)),
+                min_size=1, max_size=40), st.integers(1, 4))
+def test_top_articles_equal_a_loop(spark, events, k):
+    rows = [(i, a, "CLICK", t, 0) for i, (a, t) in enumerate(events)]
+    df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
+    got = sorted(tuple(r) for r in windows.top_articles(df, k=k).collect())
+    assert got == _top_by_loop(rows, k)
