@@ -224,3 +224,27 @@ def top_articles(events: DataFrame, k: int = 3, size_ms: int = WINDOW_MS) -> Dat
         "windowStart", "windowEnd", "rank", "articleId", "count",
         (F.col("count").cast("double") / F.col("_clicks").cast("double")).alias("share"),
     )
+
+
+def window_count_changes(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per article and window with clicks: the count, the article's count in
+    the window just before (0 when it had none) and the change, to spot
+    surges.
+
+    The previous count is an equi-join of the window counts with themselves
+    shifted by one window, not a per-article ordered scan, so the hot
+    article's windows spread over all tasks like any other key.
+    """
+    counts = window_counts(valid_events(events).select("articleId", "eventTime"),
+                           size_ms=size_ms)
+    before = counts.select(
+        "articleId",
+        (F.col("windowStart") + F.lit(size_ms).cast("long")).alias("windowStart"),
+        F.col("count").alias("previous"),
+    )
+    joined = counts.join(before, ["articleId", "windowStart"], "left")
+    previous = F.coalesce(F.col("previous"), F.lit(0).cast("long"))
+    return joined.select(
+        "articleId", "windowStart", "windowEnd", "count",
+        previous.alias("previous"), (F.col("count") - previous).alias("change"),
+    )

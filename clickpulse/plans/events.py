@@ -121,3 +121,8 @@ def idle_partition_windows(spark: SparkSession, folder: str) -> DataFrame:
 def top_articles_per_window(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Per 5-second window, the ``k`` most-clicked articles and their shares."""
     return windows.top_articles(click_events(spark, folder), k=k)
+
+
+def window_count_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article's 5-second count beside its count in the window before."""
+    return windows.window_count_changes(click_events(spark, folder))

@@ -15,6 +15,7 @@ JOBS = [
     "min_watermark_closed_counts", "backfill_late_drop", "arrival_disorder_classes",
     "late_count_corrections", "delayed_window_counts", "hot_article_share",
     "late_clicks_by_partition", "idle_partition_windows", "top_articles_per_window",
+    "window_count_changes",
 ]
 
 
@@ -103,3 +104,14 @@ def test_top_articles_equal_a_loop(spark, events, k):
     df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
     got = sorted(tuple(r) for r in windows.top_articles(df, k=k).collect())
     assert got == _top_by_loop(rows, k)
+
+
+def test_count_changes_compare_with_the_window_just_before(spark):
+    # Article a: 2 clicks in [0, 5000), 1 in [5000, 10000), none in
+    # [10000, 15000), 1 in [15000, 20000); b appears once, before 1970.
+    rows = [(1, "a", "CLICK", 10, 0), (1, "a", "CLICK", 10, 0), (2, "a", None, 5001, 0),
+            (3, "a", "CLICK", 15000, 0), (4, "b", "CLICK", -1, 0), (5, "a", "VIEW", 12000, 0)]
+    df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
+    got = sorted(tuple(r) for r in windows.window_count_changes(df).collect())
+    assert got == [("a", 0, 5000, 2, 0, 2), ("a", 5000, 10000, 1, 2, -1),
+                   ("a", 15000, 20000, 1, 0, 1), ("b", -5000, 0, 1, 0, 1)]
