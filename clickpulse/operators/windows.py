@@ -248,3 +248,31 @@ def window_count_changes(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFra
         "articleId", "windowStart", "windowEnd", "count",
         previous.alias("previous"), (F.col("count") - previous).alias("change"),
     )
+
+
+def partition_silences(events: DataFrame, partition: str = "source_partition",
+                       size_ms: int = WINDOW_MS) -> DataFrame:
+    """Per source partition, each run of empty windows between two windows
+    with valid clicks: where it starts and ends and how many windows it
+    spans. A partition that goes quiet holds a minimum watermark back for
+    as long as the run lasts.
+
+    Events are first reduced to one row per (partition, window) with clicks,
+    partial before the shuffle; the ordered scan then runs per partition over
+    those rows only, one per window, so its size is set by the time span,
+    not by the clicks.
+    """
+    active = (valid_events(events)
+              .select(partition, window_start("eventTime", size_ms).alias("windowStart"))
+              .distinct())
+    by_time = Window.partitionBy(partition).orderBy("windowStart")
+    size = F.lit(size_ms).cast("long")
+    gaps = active.select(
+        partition,
+        (F.lag("windowStart").over(by_time) + size).alias("silentFrom"),
+        F.col("windowStart").alias("silentTo"),
+    )
+    return gaps.where(F.col("silentTo") > F.col("silentFrom")).select(
+        partition, "silentFrom", "silentTo",
+        ((F.col("silentTo") - F.col("silentFrom")) / size).cast("long").alias("windows"),
+    )

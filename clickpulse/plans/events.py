@@ -126,3 +126,8 @@ def top_articles_per_window(spark: SparkSession, folder: str, k: int = 3) -> Dat
 def window_count_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Each article's 5-second count beside its count in the window before."""
     return windows.window_count_changes(click_events(spark, folder))
+
+
+def partition_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of 5-second windows in which a source partition carried no valid click."""
+    return windows.partition_silences(click_events(spark, folder))

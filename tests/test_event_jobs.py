@@ -15,7 +15,7 @@ JOBS = [
     "min_watermark_closed_counts", "backfill_late_drop", "arrival_disorder_classes",
     "late_count_corrections", "delayed_window_counts", "hot_article_share",
     "late_clicks_by_partition", "idle_partition_windows", "top_articles_per_window",
-    "window_count_changes",
+    "window_count_changes", "partition_silences",
 ]
 
 
@@ -115,3 +115,14 @@ def test_count_changes_compare_with_the_window_just_before(spark):
     got = sorted(tuple(r) for r in windows.window_count_changes(df).collect())
     assert got == [("a", 0, 5000, 2, 0, 2), ("a", 5000, 10000, 1, 2, -1),
                    ("a", 15000, 20000, 1, 0, 1), ("b", -5000, 0, 1, 0, 1)]
+
+
+def test_silences_are_runs_of_empty_windows_per_partition(spark):
+    # Partition 0 has clicks in windows 0, 1 and 4 (and a VIEW in window 2);
+    # partition 1 in windows -1 and 3, with a copy and a null article.
+    rows = [(1, "a", "CLICK", 10, 0), (2, "a", "CLICK", 5000, 0), (3, "b", "VIEW", 10000, 0),
+            (4, "a", None, 24999, 0), (5, "c", "CLICK", -3, 1), (5, "c", "CLICK", -3, 1),
+            (6, None, "CLICK", 6000, 1), (7, "c", "CLICK", 15000, 1)]
+    df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
+    got = sorted(tuple(r) for r in windows.partition_silences(df).collect())
+    assert got == [(0, 10000, 20000, 2), (1, 0, 15000, 3)]
