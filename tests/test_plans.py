@@ -49,3 +49,21 @@ def test_decoded_fields_are_compiled_by_whole_stage_codegen(spark, small_dir):
     assert steps
     for line in steps:
         assert re.match(r"^[\s:+-]*\*\(\d+\) Project", line), line[:120]
+
+
+def test_top_articles_limit_each_task_before_the_shuffle(spark, small_dir):
+    plan = executed(events.top_articles_per_window(spark, small_dir))
+    # The partial limit sits below the exchange on the window start.
+    assert re.search(r"Exchange hashpartitioning\(windowStart#\d+L?, \d+\)[\s\S]*"
+                     r"WindowGroupLimit \[windowStart#\d+L?\][^\n]*Partial", plan)
+    assert "Python" not in plan
+
+
+def test_partition_reports_keep_filters_at_the_scan(spark, small_dir):
+    for df in [events.idle_partition_windows(spark, small_dir),
+               events.partition_silences(spark, small_dir),
+               events.window_count_changes(spark, small_dir)]:
+        plan = executed(df)
+        assert "PushedFilters: [IsNotNull(articleId), IsNotNull(eventTime)" in plan
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+        assert "Python" not in plan
