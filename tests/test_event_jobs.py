@@ -126,3 +126,9 @@ def test_silences_are_runs_of_empty_windows_per_partition(spark):
     df = spark.createDataFrame(rows, schemas.CLICK_EVENTS)
     got = sorted(tuple(r) for r in windows.partition_silences(df).collect())
     assert got == [(0, 10000, 20000, 2), (1, 0, 15000, 3)]
+
+
+def test_top_articles_needs_a_positive_k(spark):
+    df = spark.createDataFrame([(1, "a", "CLICK", 0, 0)], schemas.CLICK_EVENTS)
+    with pytest.raises(ValueError):
+        windows.top_articles(df, k=0)
