@@ -173,9 +173,9 @@ def find_copies(docs: DataFrame, per_filter: int = PER_FILTER) -> DataFrame:
 def _equal_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     """The digests of those ``pairs`` whose two texts are the same bytes."""
     members = pairs.select("text_sha256", F.explode(F.array("new_id", "known_id")).alias("doc_id"))
-    texts = text_digests(
-        docs.select("doc_id", "text").join(members.withColumnRenamed("text_sha256", "wanted"), "doc_id"),
-        ["wanted"], with_text=True).where("wanted = text_sha256")
+    # Merged rather than broadcast: the members grow with the documents.
+    wanted = members.withColumnRenamed("text_sha256", "wanted").hint("merge")
+    texts = text_digests(docs.select("doc_id", "text").join(wanted, "doc_id"), ["wanted"], with_text=True).where("wanted = text_sha256")
     return texts.groupBy("text_sha256").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b")
 
 
