@@ -228,7 +228,7 @@ def document_disclosures(spark: SparkSession, folder: str) -> DataFrame:
     found = find_disclosures(documents(spark, folder))
     base = F.array_join(F.transform("spans", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     terms = F.array_join(F.transform("terms", lambda t: F.concat_ws(":", F.lit("term"), t["start"], t["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{kind}')) as bigint)").alias(f"n_{kind}")
               for kind in KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(base, 256).alias("base_sha256"),
                         F.concat_ws(",", F.when(base != "", base), F.when(terms != "", terms)).alias("spans"))

@@ -1,7 +1,9 @@
+import hashlib
 import random
 import re
 
 from clickpulse.llm import sanitisation
+from clickpulse.llm.common import documents
 from tests.llm.helpers import DOCUMENTS, ODD_TEXTS, frame, made_up
 
 
@@ -53,6 +55,18 @@ def test_terms_that_occur_only_with_an_entity(spark):
     assert "[EMAIL]" in text[120] and "Bluebird" not in text[120] and "jo@" not in text[120]
 
 
+def test_report_of_a_folder(spark, odd_dir):
+    rows = sanitisation.document_disclosures(spark, odd_dir).collect()
+    texts = {r["doc_id"]: r["text"] for r in documents(spark, odd_dir).collect()}
+    assert len(rows) == len(texts)
+    for r in rows:
+        base = spans_by_hand(texts[r["doc_id"]] or "")
+        line = ",".join(":".join(map(str, s)) for s in base)
+        assert r["base_sha256"] == hashlib.sha256(line.encode()).hexdigest() and r["spans"].startswith(line)
+        assert [r["n_email"], r["n_ip"], r["n_card"], r["n_phone"]] == [
+            sum(s[0] == k for s in base) for k in sanitisation.KINDS[:4]]
+
+
 def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert sanitisation.find_disclosures(empty).count() == 0
