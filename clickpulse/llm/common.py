@@ -45,6 +45,17 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name)
 
 
+def byte_characters() -> dict[int, str]:
+    """The character by which byte-level vocabularies write each byte.
+
+    Printable Latin-1 bytes stand for themselves, the others for the
+    characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
 def groups_of(rows: int, size: int) -> int:
     """How many groups of about ``size`` rows ``rows`` rows make, at least one."""
     return max(1, -(-rows // size))

@@ -20,7 +20,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, groups_of, small_batches, stored
+from clickpulse.llm.common import byte_characters, documents, groups_of, small_batches, stored
 
 CAPACITY = 2048
 END_ID = 0
@@ -30,16 +30,10 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 
 
 def byte_level_encoding(path: str) -> tiktoken.Encoding:
-    """The byte-level BPE vocabulary of a tokenizers JSON file, for the faster tiktoken encoder.
-
-    The file writes each byte as a printable character: printable Latin-1
-    bytes as themselves, the others as the characters from 256 on.
-    """
+    """The byte-level BPE vocabulary of a tokenizers JSON file, for the faster tiktoken encoder."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in set(printable)]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + k): b for k, b in enumerate(others)}
+    byte_of = {c: b for b, c in byte_characters().items()}
     special = {t["content"]: t["id"] for t in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)

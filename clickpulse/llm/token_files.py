@@ -8,49 +8,68 @@ take stripes in parallel and skip those without the documents it wants.
 from __future__ import annotations
 
 import os
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from clickpulse.llm.common import documents, small_batches
+from clickpulse.llm.common import byte_characters, documents, small_batches
 from clickpulse.session import new_work_dir
 
 END_ID = 2
 
 
+#: How the vocabulary's tokenizer cuts normalised text; white space between the parts is dropped.
+PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+
+
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words, each distinct word once.
+    """Encodes texts by a lower-case, byte-level tokenizer with word ends, each distinct word once.
 
-    Common words are looked up instead of encoded again. At most ``most``
-    words are remembered. Texts with special tokens, or with the control
-    characters that Python takes for white space and the tokenizer does not,
-    are encoded whole.
+    Such a tokenizer never joins words, so common ones are looked up instead of
+    encoded again. About ``most`` words are remembered. Texts with special
+    tokens, with a capital sigma, or with the control characters that Python
+    takes for white space and the tokenizer does not, are encoded whole.
     """
 
-    def __init__(self, path: str, most: int = 400_000):
+    def __init__(self, path: str, most: int = 300_000):
         self.tokenizer, self.most = Tokenizer.from_file(path), most
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.whole = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + list("\x1c\x1d\x1e\x1f")
+        self.kind = "H" if self.tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.whole = [*special, "\u03a3", "\x1c", "\x1d", "\x1e", "\x1f"]
+        self.model, self.characters = self.tokenizer.model, byte_characters()
+        self.model._resize_cache(0)  # every word it gets is new
         self.known: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype=self.kind).tobytes() for e in found]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
+    def _learn(self, word: str) -> bytes:
+        # A word of letters is one part; most others are one with a mark behind it.
+        if word.isalpha() or word[:-1].isalpha() and word[-1] in ".,":
+            parts = [word] if word.isalpha() else [word[:-1], word[-1]]
+        else:
+            parts = PARTS.findall(word)
+        if len(parts) == 1:
+            written = word.encode().decode("latin-1").translate(self.characters)
+            ids = array(self.kind, [token.id for token in self.model.tokenize(written)]).tobytes()
+        else:
+            ids = b"".join([self.known.get(part) or self._learn(part) for part in parts])
+        self.known[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        if any(map(text.__contains__, self.whole)):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind)
         if len(self.known) > self.most:
             self.known.clear()
-        words = [None if any(map(t.__contains__, self.whole)) else t.split() for t in texts]
-        new = list(set().union(*filter(None, words)).difference(self.known))
-        self.known.update(zip(new, self._ids(new)))
-        get = self.known.__getitem__
-        ids = [self._ids([t])[0] if w is None else b"".join(map(get, w)) for t, w in zip(texts, words)]
-        return [np.frombuffer(i, dtype=self.kind) for i in ids]
+        words = unicodedata.normalize("NFC", text).lower().split()
+        known = self.known
+        return np.frombuffer(b"".join([known.get(w) or self._learn(w) for w in words]), dtype=self.kind)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:
@@ -65,7 +84,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, before = WordEncoder(tokenizer), 0
         for batch in small_batches(batches):
-            found = encoder.encode([t or "" for t in batch.column("text").to_pylist()])
+            found = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
             lengths = np.array([len(f) + 1 for f in found], dtype=np.int64)
             ends = np.cumsum(lengths)
             ids = np.full(ends[-1], end_id, dtype=np.int32)
@@ -97,7 +116,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
 def with_checksum(tokens: DataFrame) -> DataFrame:
     """Replace ``ids`` by ``ids_crc32``, the checksum of the ids as little-endian 32-bit integers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("ids")
             flat = ids.flatten().to_numpy(zero_copy_only=False).astype("<u4", copy=False)
             cuts = np.append(0, np.cumsum(batch.column("n_tokens").to_numpy())).tolist()
