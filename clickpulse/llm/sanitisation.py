@@ -188,10 +188,11 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """
     found = stored(find_personal(docs), "personal")
     terms = revealing_terms(docs, found)
-    keyed = found.withColumn("text_key", F.when(F.col("text").isNotNull(), F.xxhash64("text")))
-    return keyed.join(terms, "text_key", "left").select(
-        "doc_id", "spans", F.coalesce("terms", F.array().cast(
-            "array<struct<start: int, end: int, disclosure: double>>")).alias("terms"), "text")
+    none = F.array().cast("array<struct<start: int, end: int, disclosure: double>>")
+    # Only texts with personal data are joined; the others would all share one null key.
+    holding = found.where("text is not null").withColumn("text_key", F.xxhash64("text")).join(terms, "text_key", "left")
+    return holding.select("doc_id", "spans", F.coalesce("terms", none).alias("terms"), "text").union(
+        found.where("text is null").select("doc_id", "spans", none, "text"))
 
 
 def _cleaned(text: str, spans: list[dict], terms: list[dict]) -> str:
