@@ -81,6 +81,13 @@ def as_text(field: Column) -> Column:
     return field.cast("string")
 
 
+def number_text(payload: str | Column, field: str) -> Column:
+    """A numeric field as it is written in the payload: ``1.0`` stays ``1.0``
+    and digits beyond any number type are kept."""
+    parsed = F.from_json(col_of(payload).cast("string"), f"`{field}` STRING", {"allowSingleQuotes": "false"})
+    return parsed.getField(field)
+
+
 def integer_millis(field: Column, field_type: Column | None = None) -> Column:
     """Epoch ms from a JSON number (fraction truncated toward zero) or from a
     string holding an integer; null for anything else or beyond 64 bits.
@@ -91,6 +98,6 @@ def integer_millis(field: Column, field_type: Column | None = None) -> Column:
     text = as_text(field)
     numeric = t.isin(INTEGRAL_TYPES + ["DOUBLE", "FLOAT"]) | t.startswith("DECIMAL")
     from_string = F.when(
-        (t == F.lit("STRING")) & text.rlike(r"^-?[0-9]+$"), text.try_cast("bigint")
+        (t == F.lit("STRING")) & text.rlike(r"^-?[0-9]+\z"), text.try_cast("bigint")
     )
     return F.when(numeric, as_long(field)).otherwise(from_string)

@@ -85,12 +85,16 @@ def _click_reason(value: str) -> Column:
     )
 
 
-def _click_fields() -> list[tuple[str, Column]]:
+def _click_fields(value: str) -> list[tuple[str, Column]]:
     """Reason and typed fields of a click payload, from the reason column."""
     accepted = F.col("_reason").isNull()
+    article = F.col(PARSED).getField("articleId")
+    # Only payloads with a numeric id are read a second time, for its text.
+    is_text = F.col("_t_articleId").isin("STRING", "BOOLEAN")
     return [
         ("reason", F.col("_reason")),
-        ("articleId", F.when(accepted, J.as_text(F.col(PARSED).getField("articleId")))),
+        ("articleId", F.when(accepted & is_text, J.as_text(article))
+         .when(accepted, J.number_text(value, "articleId"))),
         ("action", F.when(accepted & ~F.col("_action_absent"), F.lit("CLICK"))),
         ("eventTime", F.when(accepted, F.col("_millis"))),
     ]
@@ -114,7 +118,7 @@ def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     # compiles and fall back to interpreted evaluation.
     checked = typed_fields(parsed, _CLICK_FIELDS).select("*", *_click_checks(value))
     reasoned = checked.select("*", _click_reason(value).alias("_reason"))
-    return emit_fields(reasoned, keep, _click_fields())
+    return emit_fields(reasoned, keep, _click_fields(value))
 
 
 ACCEPTED, REJECTED = "accepted", "rejected"

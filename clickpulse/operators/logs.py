@@ -40,7 +40,7 @@ def parse_aggregation_lines(lines: DataFrame) -> DataFrame:
     give no row."""
     prefix = template_prefix(AGGREGATION_TEMPLATE)
     candidates = lines.where(F.col("message").startswith(prefix)).select(
-        "line_id", "host", F.substring("message", len(prefix) + 1, 1 << 30).alias("_body"))
+        "line_id", "host", F.expr(f"substring(message, {len(prefix) + 1})").alias("_body"))
     parsed = candidates.withColumn(PARSED, J.parse_fields("_body", _AGG_FIELDS))
     p = F.col(PARSED)
     ok = (

@@ -12,21 +12,22 @@ from clickpulse.operators.joins import broadcast_if_small
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
 
-def distinct_records(messages: DataFrame) -> DataFrame:
+def distinct_records(messages: DataFrame,
+                     carry: tuple[str, ...] = ("msg_key", "value", "broker_time")) -> DataFrame:
     """One row per topic record (topic, partition, offset).
 
     Rows sharing the coordinates are redeliveries by the archiver; the copy
-    with the smallest ``ingest_seq`` supplies key, value and broker time.
+    with the smallest ``ingest_seq`` supplies the columns in ``carry``; name only those that are read, since
+    all of them are shuffled.
     ``min_by`` aggregates partially before the shuffle, so a record archived
     many times costs one partial row per task.
     """
-    first = F.min_by(F.struct("msg_key", "value", "broker_time"), F.col("ingest_seq"))
+    first = F.min_by(F.struct(*carry), F.col("ingest_seq"))
     return (
         messages.groupBy(*RECORD_KEY)
         .agg(first.alias("_first"), F.min("ingest_seq").alias("first_seq"),
              F.count(F.lit(1)).alias("copies"))
-        .select(*RECORD_KEY, "_first.msg_key", "_first.value", "_first.broker_time",
-                "first_seq", "copies")
+        .select(*RECORD_KEY, *[f"_first.{c}" for c in carry], "first_seq", "copies")
     )
 
 

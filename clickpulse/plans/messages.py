@@ -114,7 +114,7 @@ def key_payload_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 
 def partition_load(spark: SparkSession, folder: str) -> DataFrame:
     """Records per topic partition and the article key that dominates each."""
-    return topic.partition_load(topic.distinct_records(click_messages(spark, folder)))
+    return topic.partition_load(topic.distinct_records(click_messages(spark, folder), ("msg_key",)))
 
 
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +135,8 @@ def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
 def resume_from_commits(spark: SparkSession, folder: str, group: str = COUNTING_GROUP) -> DataFrame:
     """5-second counts of the records the counting group reads again after a
     stop without state, from its last committed offsets."""
-    records = topic.distinct_records(click_messages(spark, folder))
-    again = topic.records_from_commits(records, offset_commits(spark, folder), group)
+    unread = topic.records_from_commits(click_messages(spark, folder), offset_commits(spark, folder), group)
+    again = topic.distinct_records(unread, ("value",))
     accepted = decode.accepted_clicks(decode.classify_clicks(again))
     return windows.window_counts(accepted.select("articleId", "eventTime"))
 

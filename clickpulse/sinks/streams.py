@@ -46,17 +46,16 @@ def latest_per_key(spark: SparkSession, path: str, key: list[str], schema: Struc
 
 class TapLog:
     """``foreachBatch`` target for the tap: the templated lines as a text log
-    under ``<log>/batch_id=<id>``, and the same lines keyed by message under
+    under ``<log>/batch_id=<id>``, and the same lines with their record's coordinates under
     ``<index>/batch_id=<id>``. Each batch overwrites its own folders, so a
     replayed batch logs once."""
 
-    def __init__(self, log_path: str, index_path: str, key: str = "ingest_seq"):
+    def __init__(self, log_path: str, index_path: str):
         self.log_path = log_path
         self.index_path = index_path
-        self.key = key
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(self.key, "line").persist(StorageLevel.MEMORY_AND_DISK)
+        rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             rows.select("line").write.mode("overwrite").text(f"{self.log_path}/{BATCH}={batch_id}")
             rows.write.mode("overwrite").parquet(f"{self.index_path}/{BATCH}={batch_id}")

@@ -71,3 +71,13 @@ def test_decoding_cases(spark):
         if reason is None:
             assert got[i]["articleId"] == "9" and got[i]["eventTime"] == 1000, payload
     assert got[4]["action"] == "CLICK" and got[2]["action"] is None
+
+
+def test_numeric_ids_keep_their_text_and_times_end_at_the_last_digit(spark):
+    # Payloads made up for this test.
+    ids = ["1", "1.0", "9" * 42, "9" * 41 + "8"]
+    rows = [(f'{{"articleId":{i},"eventTime":1000}}',) for i in ids]
+    rows.append(('{"articleId":"9","eventTime":"1000\\n"}',))
+    found = decode.classify_clicks(spark.createDataFrame(rows, "value string")).select("value", "articleId", "reason").collect()
+    got = {r["value"]: (r["articleId"], r["reason"]) for r in found}
+    assert [got[v] for v, in rows] == [(i, None) for i in ids] + [(None, "bad_event_time")]

@@ -29,8 +29,11 @@ def test_validity_filter_and_columns_reach_the_scan(spark, small_dir):
 
 def test_each_payload_is_parsed_once_even_when_filtered(spark, small_dir):
     df = messages.accepted_messages(spark, small_dir)
-    assert optimized(df).count("from_json(") == 1
-    assert executed(df).count("from_json(") == 1
+    plan = optimized(df)
+    # The second read is of numeric ids only, as text, behind a check of their type.
+    assert plan.count("from_json(") == 2
+    assert plan.count("from_json(StructField(articleId,StringType") == 1
+    assert executed(df).count("from_json(") == 2
 
 
 def test_lateness_scan_shuffles_by_range_not_into_one_task(spark, small_dir):
@@ -67,3 +70,7 @@ def test_partition_reports_keep_filters_at_the_scan(spark, small_dir):
         assert "PushedFilters: [IsNotNull(articleId), IsNotNull(eventTime)" in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
         assert "Python" not in plan
+
+
+def test_partition_load_reads_no_payloads(spark, small_dir):
+    assert "value" not in executed(messages.partition_load(spark, small_dir)).split("ReadSchema")[-1]
