@@ -185,3 +185,43 @@ def late_clicks_by_partition(events: DataFrame, partition: str = "source_partiti
         F.sum(F.col("late").cast("long")).alias("late"),
     ).select(partition, "clicks", "late",
              (F.col("late").cast("double") / F.col("clicks").cast("double")).alias("late_share"))
+
+
+_MINUTE_MS = 60_000
+
+
+def watermark_delay_choice(events: DataFrame, max_late_per_1000: tuple[int, ...] = (0, 1, 10, 100, 1000),
+                           ranges: int | None = None) -> DataFrame:
+    """For each allowed share of late clicks, the smallest watermark delay that
+    keeps to it, and how many clicks are late under that delay.
+
+    A click is late under every delay up to its excess: the largest time seen
+    before it less the end of its window. Excesses are counted per value and
+    summed from the largest down, first by minute and then within each
+    minute, so no task reads them all.
+    """
+    marked = mark_late(valid_events(events).select("seq", "eventTime", "articleId"), "seq", ranges=ranges)
+    excess = F.col("seen") - F.col("windowEnd")
+    clicks = marked.agg(F.count(F.lit(1))).scalar()
+    counts = marked.where("late").groupBy(excess.alias("excess")).agg(F.count(F.lit(1)).alias("n")).withColumn(
+        "minute", F.floor(F.col("excess") / _MINUTE_MS))
+    larger = Window.orderBy(F.desc("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = counts.groupBy("minute").agg(F.sum("n").alias("_n")).select(
+        "minute", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("above"))
+    within = Window.partitionBy("minute").orderBy(F.desc("excess")).rowsBetween(Window.unboundedPreceding, -1)
+    over = counts.join(minutes, "minute").withColumn(
+        "late", F.col("above") + F.coalesce(F.sum("n").over(within), F.lit(0)))
+    # A delay just above an excess leaves late what exceeds it more.
+    least = [F.min(F.when(F.col("late") * 1000 <= F.col("events") * limit, F.struct("excess", "late"))).alias(f"_{limit}")
+             for limit in max_late_per_1000]
+    found = over.withColumn("events", clicks).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("all_late"), *least)
+    zero = F.lit(0).cast("long")
+
+    def choice(limit: int):
+        fits = F.col("all_late") * 1000 <= F.col("events") * limit
+        return F.struct(
+            F.lit(limit).alias("max_late_per_1000"),
+            F.when(fits, zero).otherwise(F.col(f"_{limit}.excess") + 1).alias("delay_ms"),
+            F.when(fits, F.col("all_late")).otherwise(F.col(f"_{limit}.late")).alias("late"), F.col("events"))
+
+    return found.withColumn("events", clicks).select(F.inline(F.array(*map(choice, max_late_per_1000))))

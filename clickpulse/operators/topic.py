@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.time import epoch_ms
 from clickpulse.operators.arrival import with_seen_before
-from clickpulse.operators.joins import broadcast_if_small
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
 
@@ -40,35 +39,32 @@ def latest_commits(commits: DataFrame) -> DataFrame:
     )
 
 
-def consumer_lag(commits: DataFrame, messages: DataFrame,
-                 max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def consumer_lag(commits: DataFrame, messages: DataFrame) -> DataFrame:
     """How far each group's committed position trails the end of each
     partition: the end offset, the lag and the records still to read.
 
-    The latest commits hold one row per group and partition; after a size
-    check they are broadcast, so the message side is never shuffled by the
-    few partition numbers.
+    Each offset is placed once between the sorted positions its partition's
+    groups committed; the records past a position are then summed from the
+    end. The positions are broadcast as one row per topic partition.
     """
-    latest = broadcast_if_small(latest_commits(commits), max_broadcast_rows)
+    latest = latest_commits(commits)
+    cuts = latest.groupBy("kafka_partition").agg(F.array_sort(F.collect_set("committed_offset")).alias("cuts"))
     offsets = messages.select("kafka_partition", "kafka_offset").distinct()
-    ends = offsets.groupBy("kafka_partition").agg((F.max("kafka_offset") + 1).alias("end_offset"))
-    pending = (
-        offsets.join(latest, "kafka_partition")
-        .where(F.col("kafka_offset") >= F.col("committed_offset"))
-        .groupBy("group_id", "kafka_partition")
-        .agg(F.count(F.lit(1)).alias("pending"))
-    )
-    base = latest.join(ends, "kafka_partition", "left")
-    return (
-        base.join(pending, ["group_id", "kafka_partition"], "left")
-        .select(
-            "group_id", "kafka_partition", "committed_offset",
-            F.coalesce("end_offset", F.lit(0).cast("long")).alias("end_offset"),
-            F.greatest(F.coalesce("end_offset", F.lit(0).cast("long")) - F.col("committed_offset"),
-                       F.lit(0).cast("long")).alias("lag"),
-            F.coalesce("pending", F.lit(0).cast("long")).alias("pending"),
-        )
-    )
+    passed = F.size(F.filter("cuts", lambda cut: cut <= F.col("kafka_offset")))
+    between = offsets.join(F.broadcast(cuts), "kafka_partition").groupBy("kafka_partition", passed.alias("place")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("kafka_offset").alias("last"))
+    # Place k holds the offsets from the k-th position up to the next one.
+    ends = between.groupBy("kafka_partition").agg((F.max("last") + 1).alias("end_offset"))
+    positions = cuts.select("kafka_partition", F.posexplode("cuts").alias("at", "committed_offset")).withColumn(
+        "place", F.col("at") + 1)
+    to_the_end = Window.partitionBy("kafka_partition").orderBy(F.desc("place"))
+    pending = positions.join(between, ["kafka_partition", "place"], "left").select(
+        "kafka_partition", "committed_offset", F.coalesce(F.sum("n").over(to_the_end), F.lit(0)).alias("pending"))
+    end = F.coalesce("end_offset", F.lit(0).cast("long"))
+    return latest.join(pending, ["kafka_partition", "committed_offset"]).join(ends, "kafka_partition", "left").select(
+        "group_id", "kafka_partition", "committed_offset", end.alias("end_offset"),
+        F.greatest(end - F.col("committed_offset"), F.lit(0).cast("long")).alias("lag"),
+        F.col("pending").cast("long").alias("pending"))
 
 
 def offset_rewinds(commits: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -90,31 +86,27 @@ def offset_rewinds(commits: DataFrame, ranges: int | None = None) -> DataFrame:
     )
 
 
-def records_from_commits(records: DataFrame, commits: DataFrame, group: str,
-                         max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def records_from_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records a group reads again after a stop: offsets at or past its latest
     commit in their partition, and all records of partitions it never
-    committed."""
+    committed. The broadcast has one row per topic partition."""
     latest = latest_commits(commits.where(F.col("group_id") == F.lit(group))).select(
         "kafka_partition", "committed_offset")
-    latest = broadcast_if_small(latest, max_broadcast_rows)
     return (
-        records.join(latest, "kafka_partition", "left")
+        records.join(F.broadcast(latest), "kafka_partition", "left")
         .where(F.col("committed_offset").isNull()
                | (F.col("kafka_offset") >= F.col("committed_offset")))
         .drop("committed_offset")
     )
 
 
-def records_before_commits(records: DataFrame, commits: DataFrame, group: str,
-                           max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def records_before_commits(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """Records a group had read when it last committed: offsets below its
     latest commit in their partition (none for partitions it never committed)."""
     latest = latest_commits(commits.where(F.col("group_id") == F.lit(group))).select(
         "kafka_partition", "committed_offset")
-    latest = broadcast_if_small(latest, max_broadcast_rows)
     return (
-        records.join(latest, "kafka_partition", "inner")
+        records.join(F.broadcast(latest), "kafka_partition", "inner")
         .where(F.col("kafka_offset") < F.col("committed_offset"))
         .drop("committed_offset")
     )

@@ -131,3 +131,8 @@ def window_count_changes(spark: SparkSession, folder: str) -> DataFrame:
 def partition_silences(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of 5-second windows in which a source partition carried no valid click."""
     return windows.partition_silences(click_events(spark, folder))
+
+
+def watermark_delay_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """The smallest watermark delay for each allowed share of late clicks."""
+    return arrival.watermark_delay_choice(click_events(spark, folder))
