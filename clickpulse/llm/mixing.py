@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from clickpulse.llm.common import documents, groups_of, running_total, stored
 
 WEIGHTS = (3, 1, 2)
+#: Documents of a source that are left for the final rounding, beside two from the flight.
+LANDING = 8
 _EPS = 1e-9
 
 
@@ -81,11 +83,15 @@ def _moved(size: np.ndarray, chance: np.ndarray, draws: np.ndarray) -> np.ndarra
 
 
 def _landed(size: np.ndarray, p: np.ndarray) -> np.ndarray:
-    """Round the last open documents the way that misses the expected words least."""
+    """Round the last open documents the way that misses the expected words least.
+
+    A miss of more than one document counts as that many average documents' words.
+    """
     left = np.flatnonzero((p > 0) & (p < 1))
-    ways = np.array(np.meshgrid(*[[0.0, 1.0]] * len(left))).reshape(len(left), -1).T
     if len(left):
-        p[left] = ways[np.argmin(np.abs((ways - p[left]) @ size[left]), axis=0)]
+        ways = (np.arange(1 << len(left))[:, None] >> np.arange(len(left)) & 1).astype(float)
+        words, docs = np.abs((ways - p[left]) @ size[left]), np.abs((ways - p[left]).sum(axis=1))
+        p[left] = ways[np.argmin(words + np.maximum(0, docs - 1) * size.mean())]
     return p
 
 
@@ -93,8 +99,13 @@ def _flight(seed: int, land: bool, key: list[str]):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values(["size", *key], ascending=[False] + [True] * len(key), kind="stable")
         rng = np.random.default_rng([seed, int(rows["source_no"].iloc[0]), int(rows["block"].iloc[0])])
-        p = _moved(rows["size"].to_numpy(), rows["chance"].to_numpy(), rng.random(len(rows)))
-        return rows.assign(chance=_landed(rows["size"].to_numpy(), p) if land else p)
+        size, p = rows["size"].to_numpy(), rows["chance"].to_numpy(copy=True)
+        # The last flight leaves out a few documents of all sizes, for a landing close to the target.
+        flies = np.ones(len(rows), dtype=bool)
+        if land:
+            flies[np.linspace(0, len(rows) - 1, LANDING).astype(int)] = False
+        p[flies] = _moved(size[flies], p[flies], rng.random(len(rows)))
+        return rows.assign(chance=_landed(size, p) if land else p)
     return run
 
 
