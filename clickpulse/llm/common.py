@@ -45,6 +45,19 @@ def text_bytes(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit("")).cast("binary").alias(name)
 
 
+def with_text_key(docs: DataFrame) -> DataFrame:
+    """Add ``_text_key``, which tells rows of a repeated or missing ``doc_id`` apart."""
+    return docs.withColumn("_text_key", F.xxhash64("text"))
+
+
+def one_row_each(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id, _text_key`` in ``wanted``, columns unchanged."""
+    # As fields of one value, missing ids equal each other.
+    row = F.struct("doc_id", "_text_key")
+    rows = with_text_key(docs).withColumn("_row", row).drop("_text_key")
+    return rows.join(wanted.select(row.alias("_row")), "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+
+
 def byte_characters() -> dict[int, str]:
     """The character by which byte-level vocabularies write each byte.
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, groups_of, small_batches, stored, text_bytes
+from clickpulse.llm.common import documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
 
 #: Digests per filter: about 280 kB each.
 PER_FILTER = 250_000
@@ -133,16 +133,16 @@ def maybe_known(texts: DataFrame, filters: DataFrame, buckets: int) -> DataFrame
     return _keyed(texts, buckets).groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInPandas(screen, "key long")
 
 
-def find_copies(docs: DataFrame, per_filter: int = PER_FILTER) -> DataFrame:
+def find_copies(docs: DataFrame, per_filter: int = PER_FILTER, carry: tuple[str, ...] = ()) -> DataFrame:
     """Copies among ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256`` for every row.
 
     Of equal texts the row with the largest id stays. The newer half of the
     ids is the snapshot and the older half the incoming batch, so a text known
     to the snapshot never stays in the batch. Repeated rows of one id are
     copies of each other and all carry its mark; a null id stays only where
-    its text has no other.
+    its text has no other. Columns named in ``carry`` are returned too.
     """
-    digests = stored(text_digests(docs, ["doc_id"]), "digests")
+    digests = stored(text_digests(docs, ["doc_id", *carry]), "digests")
     middle = (digests.approxQuantile("doc_id", [0.5], 0.01) or [0])[0]
     recent = F.coalesce(F.col("doc_id") > middle, F.lit(False))
     snapshot = stored(distinct_texts(digests.where(recent)), "snapshot")
@@ -167,7 +167,7 @@ def find_copies(docs: DataFrame, per_filter: int = PER_FILTER) -> DataFrame:
         & F.col("a.keep_id").eqNullSafe(F.col("b.keep_id"))).select(
         "a.text_sha256", "a.recent", "a.keep_id", "b.group_size")
     return digests.withColumn("recent", recent).join(groups, ["text_sha256", "recent"]).select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256", *carry)
 
 
 def _equal_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -180,9 +180,13 @@ def _equal_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row left of each group of equal texts, columns unchanged."""
-    kept = find_copies(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row left of each group of equal texts, columns unchanged.
+
+    Different texts all stay, those of a repeated or missing id too.
+    """
+    kept = find_copies(with_text_key(docs), carry=("_text_key",)).where("kept")
+    return one_row_each(docs, kept.groupBy("text_sha256").agg(
+        F.max("doc_id").alias("doc_id"), F.min("_text_key").alias("_text_key")))
 
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,7 +135,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``docs`` without those that the classifier rejects, columns unchanged."""
+    """``docs`` without those that the classifier rejects, columns unchanged.
+
+    Rows of a repeated id go if one of them is rejected; a row without an id stays.
+    """
     rejected = quality_scores(docs, labels).where("predicted = 0").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti")
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, groups_of, small_batches, stored, text_bytes
+from clickpulse.llm.common import documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
 from clickpulse.llm.components import components
 
 SHINGLE = 3
@@ -51,15 +51,17 @@ def fingerprint(text: bytes, shingle: int = SHINGLE) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id, fingerprint`` (its 64 bits as a long) for every whole text; a null text has no words."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fingerprint`` (its 64 bits as a long) and ``carry`` for every whole text; a null text has no words."""
+    kept, kinds = ["doc_id", *carry], dict(docs.dtypes)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             found = np.array([fingerprint(t.lower(), shingle) for t in batch.column("text").to_pylist()], dtype=np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
-                                             ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([*map(batch.column, kept), pa.array(found.view(np.int64))],
+                                             [*kept, "fingerprint"])
 
-    return docs.select("doc_id", text_bytes()).mapInArrow(run, f"doc_id {dict(docs.dtypes)['doc_id']}, fingerprint long")
+    return docs.select(*kept, text_bytes()).mapInArrow(run, ", ".join([*(f"{c} {kinds[c]}" for c in kept), "fingerprint long"]))
 
 
 def flips(radius: int) -> tuple[np.ndarray, int]:
@@ -122,30 +124,35 @@ def near_links(prints: DataFrame, radius: int = RADIUS, per_bucket: int = 2_000_
     return packed.groupBy("bucket").applyInPandas(meet, "a long, b long")
 
 
-def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` for every document.
+def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, carry: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` and ``carry`` for every document.
 
     ``component_id`` is the smallest ``doc_id`` reachable over fingerprints at
     most ``radius`` bits apart. Equal fingerprints count once, so groups of
     copies of any size cost one fingerprint; texts without words form one group.
+    ``group_print``, a fingerprint of the group, tells groups apart whose smallest id is the same or missing.
     """
-    found = stored(fingerprints(docs, shingle), "fingerprints")
+    found = stored(fingerprints(docs, shingle, carry), "fingerprints")
     distinct = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     labels = components(near_links(distinct, radius))
     grouped = stored(
         distinct.join(labels, distinct["fingerprint"] == labels["node"], "left")
         .select("fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")), "labels")
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, "component").select("fingerprint", "component_id")
-    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    groups = grouped.join(smallest, "component").select("fingerprint", "component_id", F.col("component").alias("group_print"))
+    return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "group_print", *carry)
 
 
 def without_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with the smallest id left of each group of near copies, columns unchanged."""
-    kept = near_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with the smallest id left of each group of near copies, columns unchanged.
+
+    A missing id stays only where its group has no other.
+    """
+    kept = near_groups(with_text_key(docs), carry=("_text_key",)).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    return one_row_each(docs, kept.groupBy("group_print").agg(
+        F.min("doc_id").alias("doc_id"), F.min("_text_key").alias("_text_key")))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash in hex and the group of near copies it belongs to."""
-    return near_groups(documents(spark, folder)).withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return near_groups(documents(spark, folder)).drop("group_print").withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))

@@ -43,3 +43,9 @@ def test_repeated_rows_and_empty_table(spark):
     docs = frame(spark, ["a", "A", "b"])
     assert exact_dedup.without_copies(docs.union(docs)).count() == 2
     assert exact_dedup.find_copies(spark.createDataFrame([], DOCUMENTS)).count() == 0
+
+
+def test_repeated_and_missing_ids_lose_no_other_text(spark):
+    rows = [(i, t, None, None, None) for i, t in [(1, "a"), (1, "b"), (1, "A"), (2, "c"), (None, "b"), (None, "d"), (None, "D")]]
+    left = exact_dedup.without_copies(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted(r["text"].lower() for r in left) == ["a", "b", "c", "d"]

@@ -71,3 +71,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(200)] + [(1000, 1000 + i) for i in range(1, 100)] + [(5, 5)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(201)} | {1000 + i: 1000 for i in range(100)}
+
+
+def test_repeated_and_missing_ids_lose_no_other_text(spark):
+    a, b, c = made_up(3, seed=4, longest=200)
+    rows = [(1, t, None, None, None) for t in (a, b, a)] + [(None, t, None, None, None) for t in (b, c)]
+    left = simhash.without_near_copies(spark.createDataFrame(rows, DOCUMENTS)).collect()
+    assert sorted(r["text"] for r in left) == sorted([a, b, c])
