@@ -25,7 +25,6 @@ from clickpulse.functions.time import WINDOW_MS, window_start
 from clickpulse.operators.windows import valid_events, window_counts
 
 _BUCKET = "_arrival_range"
-_SUB = "_arrival_subrange"
 
 
 def _range_count(df: DataFrame, ranges: int | None) -> int:
@@ -52,7 +51,7 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
 
     ``copies`` declares that rows sharing an ``order`` value are exact
     copies. An order value holding more than one range's worth of rows is
-    then split over several sub-ranges; a copy may see the other copies'
+    then split over several ranges; a copy may see the other copies'
     ``value``, which is its own, so any comparison of ``out`` with the row's
     own ``value`` is unchanged.
     """
@@ -72,25 +71,24 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
 
     # Order values that fill more than one range. Bucketizer puts such a
     # value at the start of its range; with copies its rows are spread over
-    # sub-ranges 0..m-1 and the range's later rows follow as sub-range m.
+    # m ranges of their own, and all later rows move up by m.
     repeats = Counter(cut_list)
     hot = {v: m for v, m in repeats.items() if m > 1} if copies and not tiebreak else {}
     if hot:
-        position = {v: i for i, v in enumerate(cuts)}
-        spread = F.lit(0)
+        up = F.lit(0)
         for v, m in hot.items():
-            at_v = F.col("_arrival_order") == F.lit(v)
-            in_range = F.col(_BUCKET) == F.lit(position[v] + 1)
-            spread = F.when(at_v, (F.rand(17) * m).cast("int")).when(in_range, F.lit(m)).otherwise(spread)
-        keyed = keyed.withColumn(_SUB, spread)
-    else:
-        keyed = keyed.withColumn(_SUB, F.lit(0))
+            order_value = F.col("_arrival_order")
+            up = up + F.when(order_value == v, (F.rand(17) * m).cast("int")).when(order_value > v, m).otherwise(0)
+        keyed = keyed.withColumn(_BUCKET, F.col(_BUCKET) + up)
     keyed = keyed.drop("_arrival_order")
+    if not keys:
+        # One task per range; hashed, several ranges could meet in one task.
+        keyed = keyed.repartitionById(len(cuts) + 1 + sum(hot.values()), F.col(_BUCKET))
 
     # Running maximum inside each (key, range). Without a tie-break the frame
     # ends one order value before the current row, so equal orders are not
     # earlier; with one, it ends one row before.
-    spec = Window.partitionBy(*keys, _BUCKET, _SUB)
+    spec = Window.partitionBy(*keys, _BUCKET)
     if tiebreak:
         inside = spec.orderBy(F.col(order), *[F.col(c) for c in tiebreak]).rowsBetween(
             Window.unboundedPreceding, -1)
@@ -100,12 +98,12 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
 
     # Largest value of the earlier ranges of the same key: one row per key
     # and range.
-    before = (Window.partitionBy(*keys).orderBy(_BUCKET, _SUB)
+    before = (Window.partitionBy(*keys).orderBy(_BUCKET)
               .rowsBetween(Window.unboundedPreceding, -1))
     prefix = (
-        ranged.groupBy(*keys, _BUCKET, _SUB)
+        ranged.groupBy(*keys, _BUCKET)
         .agg(F.max(value).alias("_range_max"))
-        .select(*keys, _BUCKET, _SUB, F.max("_range_max").over(before).alias("_seen_ranges"))
+        .select(*keys, _BUCKET, F.max("_range_max").over(before).alias("_seen_ranges"))
     )
     # Without keys the table has one row per range, a bound fixed above, and
     # is broadcast. With keys it grows with the keys, so it is joined on
@@ -113,9 +111,9 @@ def with_seen_before(df: DataFrame, order: str, value: str = "eventTime",
     # side moves.
     prefix = F.broadcast(prefix) if not keys else prefix
     return (
-        ranged.join(prefix, [*keys, _BUCKET, _SUB], "left")
+        ranged.join(prefix, [*keys, _BUCKET], "left")
         .withColumn(out, F.greatest("_seen_inside", "_seen_ranges"))
-        .drop(_BUCKET, _SUB, "_seen_inside", "_seen_ranges")
+        .drop(_BUCKET, "_seen_inside", "_seen_ranges")
     )
 
 

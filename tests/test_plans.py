@@ -2,6 +2,9 @@
 
 import re
 
+from pyspark.sql import functions as F
+
+from clickpulse.operators.arrival import with_seen_before
 from clickpulse.plans import events, messages
 
 
@@ -38,7 +41,7 @@ def test_each_payload_is_parsed_once_even_when_filtered(spark, small_dir):
 
 def test_lateness_scan_shuffles_by_range_not_into_one_task(spark, small_dir):
     plan = executed(events.backfill_late_drop(spark, small_dir))
-    assert "Exchange hashpartitioning(_arrival_range" in plan
+    assert "Exchange shufflepartitionidpassthrough(direct_shuffle_partition_id(_arrival_range" in plan
     # The only single-partition exchange carries one row per arrival range.
     for m in re.finditer(r"Exchange SinglePartition", plan):
         below = plan[m.end():m.end() + 400]
@@ -74,3 +77,10 @@ def test_partition_reports_keep_filters_at_the_scan(spark, small_dir):
 
 def test_partition_load_reads_no_payloads(spark, small_dir):
     assert "value" not in executed(messages.partition_load(spark, small_dir)).split("ReadSchema")[-1]
+
+
+def test_arrival_ranges_share_the_rows_evenly(spark):
+    clicks = spark.range(40_000).select(F.col("id").alias("seq"), F.col("id").alias("eventTime"))
+    scanned = with_seen_before(clicks, "seq", ranges=40)
+    loads = [r["count"] for r in scanned.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 40_000 and max(loads) < 2 * 40_000 / 40
