@@ -83,6 +83,10 @@ JOB_LOG_LINES = _struct(
     ("message", StringType()),
 )
 
+# Optional column of a bounded stream: set only on end-of-input markers,
+# carrying the time up to which the input is complete.
+END_OF_INPUT = "end_of_input_ms"
+
 TABLES = {
     "click_events": CLICK_EVENTS,
     "click_messages": CLICK_MESSAGES,

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.schemas import END_OF_INPUT
+
 # Ten articles; article i is dealt i times per deck of 1 + 2 + ... + 10 = 55.
 ARTICLES = 10
 DECK_SIZE = ARTICLES * (ARTICLES + 1) // 2
@@ -107,8 +109,9 @@ def rate_clicks(spark: SparkSession, n_events: int, events_per_second: int, star
     """One run's clicks as a rate-limited stream, in ``seq`` order.
 
     Spark's rate source numbers rows 0, 1, 2, ...; row ``seq`` gets the click
-    :func:`generate_clicks` gives it, and rows from ``n_events`` on are
-    dropped. With ``live`` rows are released at ``events_per_second``; else
+    :func:`generate_clicks` gives it. The row after the last click is an
+    end-of-input marker: only its ``end_of_input_ms`` is set, to the last
+    click's time. Later rows are dropped. With ``live`` rows are released at ``events_per_second``; else
     each micro-batch holds one second's worth (the ``rate-micro-batch``
     source), which makes runs repeatable.
     """
@@ -125,9 +128,11 @@ def rate_clicks(spark: SparkSession, n_events: int, events_per_second: int, star
     deck = (seq / F.lit(DECK_SIZE)).cast("long")
     pos = F.pmod(seq, F.lit(DECK_SIZE)).cast("int")
     slot = _slot(F.element_at(_deck_order(F.lit(order_key), deck), pos + 1))
-    return raw.where(seq < F.lit(n_events)).select(
-        seq.alias("seq"),
-        article_of_slot(slot).cast("string").alias("articleId"),
-        F.lit("CLICK").alias("action"),
-        (F.lit(start_ms) + seq * F.lit(step)).cast("long").alias("eventTime"),
+    is_click = seq < F.lit(n_events)
+    return raw.where(seq <= F.lit(n_events)).select(
+        F.when(is_click, seq).alias("seq"),
+        F.when(is_click, article_of_slot(slot).cast("string")).alias("articleId"),
+        F.when(is_click, F.lit("CLICK")).alias("action"),
+        F.when(is_click, F.lit(start_ms) + seq * F.lit(step)).cast("long").alias("eventTime"),
+        F.when(~is_click, F.lit(start_ms + (n_events - 1) * step)).cast("long").alias(END_OF_INPUT),
     )
