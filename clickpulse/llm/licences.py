@@ -1,13 +1,14 @@
 """Recognise software and content licences in texts by their sentences.
 
-Texts are cut into sentences, normalised, and looked up among known licence
-sentences. A document's sentence identifiers, in order, are then held against
+Every text is normalised and searched for known licence sentences. A document's sentence identifiers, in order, are then held against
 ordered rules: a rule names a licence where its sentences come in that order.
 Only built-in column functions are used.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,40 +71,39 @@ RULES = (
     *((name, (f"names-{name}",)) for name in NAMES),
 )
 
-_LEAD = (r"^((this|the) (work|software|file|program|project|document|text|content|code|article|page) (is|are) )?"
-         r"(dual |also )?(licensed|released|distributed|available|published|provided) under (the )?(terms of )?(the )?")
-_HINT = "(?i)licen[sc]|permi(ssion|tted)|redistribution|public domain|distributed under|released under|available under"
-
+#: How a sentence that names a licence begins.
+LEAD = ("(?:(?:this|the) (?:work|software|file|program|project|document|text|content|code|article|page) (?:is|are) )?"
+        "(?:dual |also )?(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?")
 
-def _normal(sentence: Column) -> Column:
-    """Lower case, punctuation and comment marks as single spaces, points only inside numbers."""
-    kept = F.regexp_replace(F.lower(sentence), r"[^a-z0-9.]+|\.(?![0-9])|(?<![0-9])\.", " ")
-    return F.trim(F.regexp_replace(F.regexp_replace(kept, " +", " "), r"^ ?[0-9] (?=redis)", ""))
+#: What stands for the end of a sentence in a normalised text; its words are in lower case.
+_STOP = "S"
+_GAP = rf"[ \n{_STOP}]++"
 
 
-def _known_sentences() -> Column:
-    known = {text: name for name, text in SENTENCES.items()}
-    known |= {text: f"names-{name}" for name, texts in NAMES.items() for text in texts}
-    return F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+def _normal(text: Column) -> Column:
+    """Words in lower case between spaces, line ends and stops; points only inside numbers."""
+    stops = F.regexp_replace(F.lower(text), r"[.:;!?]\s|\n[^a-z0-9\n]*+\n", f" \n{_STOP} ")
+    return F.regexp_replace(stops, rf"[^a-z0-9.\n{_STOP}]+|\.(?![0-9])|(?<![0-9])\.", " ")
 
 
-def _identified(sentence: Column, known: Column) -> Column:
-    return F.element_at(known, F.regexp_replace(_normal(sentence), _LEAD, ""))
+def _any_of(phrases: Iterable[str]) -> str:
+    """A pattern for the phrases, longer ones first, whose words may stand on several lines."""
+    return "|".join(p.replace(".", r"\.").replace(" ", _GAP) for p in sorted(phrases, key=len, reverse=True))
 
 
 def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences in ``text``, in order.
 
-    Sentences may run over several lines. One that is not known as a whole is
-    tried line by line, since a heading above it may lack a full stop.
+    They start where a sentence or a line does, since a heading above may lack
+    a full stop, and may run over several lines.
     """
-    known = _known_sentences()
-    found = F.transform(
-        F.split(text, r"(?<=[.:;!?])\s+|\n\s*\n"),
-        lambda s: F.when(
-            _identified(s, known).isNotNull(), F.array(_identified(s, known))).otherwise(
-            F.transform(F.split(s, "\n"), lambda line: _identified(line, known))))
-    return F.filter(F.flatten(found), lambda x: x.isNotNull())
+    known = {words: name for name, words in SENTENCES.items()}
+    known |= {words: f"names-{name}" for name, names in NAMES.items() for words in names}
+    pattern = (rf"(?:^|[\n{_STOP}]) *+(?:[0-9] ++)?(?:{LEAD.replace(' ', _GAP)})?({_any_of(known)})"
+               rf"(?= *+(?:[\n{_STOP}]|$))")
+    ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    return F.transform(F.regexp_extract_all(_normal(text), F.lit(pattern), F.lit(1)),
+                       lambda found: F.element_at(ids, F.regexp_replace(found, _GAP, " ")))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -112,10 +112,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     Both lists are empty for null or empty texts and those without a known
     licence sentence. Of BSD licences only the most specific is reported.
     """
-    hinted = F.when(F.col("text").rlike(_HINT), F.col("text"))
-    found = docs.select("doc_id", hinted.alias("_text")).select(
-        "doc_id", F.coalesce(F.when(F.col("_text").isNotNull(), sentence_ids(F.col("_text"))),
-                             F.array().cast("array<string>")).alias("sentences"))
+    found = docs.select("doc_id", F.coalesce(sentence_ids(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
     line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
     matches = [F.when(line.rlike(r" (\S+ )*?".join(("", *ids)) + " "), F.lit(name)) for name, ids in RULES]
     licences = F.array_distinct(F.filter(F.array(*matches), lambda x: x.isNotNull()))
