@@ -14,27 +14,59 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm.common import documents
 
+
+
+def _gnu_names(kind: str, short: str, version: str, published: str) -> tuple[str, ...]:
+    """Names of a GNU licence, its heading with the date, and the rest of the notice that programs carry."""
+    full, major = f"gnu {kind}general public license", version.removesuffix(".0")
+    numbers = dict.fromkeys((major, version))
+    return (
+        *(f"{the}{name} {v}{n}" for the, name in (("", full), ("", full.removeprefix("gnu ")), ("gnu ", short), ("", short))
+          for v in ("version ", "v", "v ", "") for n in numbers),
+        *(f"{short}v{n}" for n in numbers), *(f"gnu {short}v{n}" for n in numbers), f"{short}{major}",
+        f"{full} version {major} {published}",
+        *(f"{full} as published by the free software foundation {either}version {n} of the license"
+          for either in ("either ", "") for n in numbers))
+
+
+def _cc_names(parts: str, version: str) -> tuple[str, ...]:
+    """Short and full names of a Creative Commons licence, given by its parts as in "by nc"."""
+    full = {"by": "attribution", "nc": "noncommercial", "sa": "sharealike", "nd": "noderivatives"}
+    words = " ".join(full[p] for p in parts.split())
+    older = words.replace("noncommercial", "non commercial").replace("sharealike", "share alike").replace(
+        "noderivatives", "noderivs")
+    return tuple(dict.fromkeys((f"cc {parts} {version}", f"creative commons {parts} {version}",
+                                f"creative commons {words} {version}", f"creative commons {older} {version}")))
+
+
 #: Names by which a sentence like "Released under the ... License" calls a licence.
 NAMES = {
-    "Apache-2.0": ("apache license version 2.0", "apache license 2.0", "apache 2.0 license", "apache 2.0"),
+    "Apache-2.0": ("apache license version 2.0", "apache license 2.0", "apache license v2.0", "apache 2.0 license",
+                   "apache 2.0"),
     "MIT": ("mit license", "mit licence"),
     "ISC": ("isc license",),
-    "BSD-2-Clause": ("bsd 2 clause license", "simplified bsd license"),
-    "BSD-3-Clause": ("bsd 3 clause license", "new bsd license", "modified bsd license"),
-    "GPL-2.0": ("gnu general public license version 2", "gnu gpl version 2", "gpl v2", "gplv2"),
-    "GPL-3.0": ("gnu general public license version 3", "gnu gpl version 3", "gpl v3", "gplv3"),
-    "LGPL-2.1": ("gnu lesser general public license version 2.1", "lgpl v2.1"),
-    "LGPL-3.0": ("gnu lesser general public license version 3", "lgpl v3"),
-    "AGPL-3.0": ("gnu affero general public license version 3", "agpl v3"),
-    "MPL-2.0": ("mozilla public license version 2.0", "mozilla public license v 2.0", "mpl 2.0"),
-    "CC-BY-4.0": ("cc by 4.0", "creative commons attribution 4.0 international license"),
-    "CC-BY-SA-4.0": ("cc by sa 4.0", "creative commons attribution sharealike 4.0 international license"),
-    "CC-BY-NC-4.0": ("cc by nc 4.0", "creative commons attribution noncommercial 4.0 international license"),
-    "CC-BY-ND-4.0": ("cc by nd 4.0", "creative commons attribution noderivatives 4.0 international license"),
-    "CC0-1.0": ("cc0 1.0", "cc0 1.0 universal"),
+    "BSD-2-Clause": ("bsd 2 clause license", "bsd 2 clause", "2 clause bsd license", "simplified bsd license"),
+    "BSD-3-Clause": ("bsd 3 clause license", "bsd 3 clause", "3 clause bsd license", "new bsd license",
+                     "modified bsd license"),
+    "GPL-2.0": _gnu_names("", "gpl", "2.0", "june 1991"),
+    "GPL-3.0": _gnu_names("", "gpl", "3.0", "29 june 2007"),
+    "LGPL-2.0": (*_gnu_names("library ", "lgpl", "2.0", "june 1991"),
+                 "gnu lesser general public license version 2"),
+    "LGPL-2.1": _gnu_names("lesser ", "lgpl", "2.1", "february 1999"),
+    "LGPL-3.0": _gnu_names("lesser ", "lgpl", "3.0", "29 june 2007"),
+    "AGPL-3.0": _gnu_names("affero ", "agpl", "3.0", "19 november 2007"),
+    "MPL-2.0": ("mozilla public license version 2.0", "mozilla public license v 2.0", "mozilla public license v2.0",
+                "mozilla public license 2.0", "mpl 2.0", "mpl v2.0"),
+    **{f"CC-{parts.upper().replace(' ', '-')}-{version}": _cc_names(parts, version)
+       for version in ("4.0", "3.0", "2.5", "2.0")
+       for parts in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")},
+    "CC0-1.0": ("cc0 1.0", "cc0 1.0 universal", "creative commons zero v1.0 universal"),
     "Unlicense": ("unlicense",),
 }
 
+#: Identifiers that are too short to name a licence elsewhere than after the SPDX tag.
+SPDX_ONLY = {"MIT": "mit", "ISC": "isc"}
+
 #: Sentences of the licence texts themselves, normalised.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
@@ -73,7 +105,12 @@ RULES = (
 
 #: How a sentence that names a licence begins.
 LEAD = ("(?:(?:this|the) (?:work|software|file|program|project|document|text|content|code|article|page) (?:is|are) )?"
-        "(?:dual |also )?(?:licensed|released|distributed|available|published|provided) under (?:the )?(?:terms of )?(?:the )?")
+        "(?:dual |also )?(?:licensed|released|distributed|available|published|provided) under "
+        "(?:the )?(?:terms of )?(?:the |an? )?"
+        "|you can redistribute it and or modify it under the terms of the "
+        "|this source code form is subject to the terms of the ")
+#: What may follow a name that stands alone on its line.
+_TAIL = "(?: (?:international|unported|generic|universal|public|licen[sc]e|only|or later))*+"
 
 #: What stands for the end of a sentence in a normalised text; its words are in lower case.
 _STOP = "S"
@@ -95,12 +132,22 @@ def sentence_ids(text: Column) -> Column:
     """Identifiers of the known licence sentences in ``text``, in order.
 
     They start where a sentence or a line does, since a heading above may lack
-    a full stop, and may run over several lines.
+    a full stop, and may run over several lines. After a lead or an SPDX tag
+    further words may follow a name, and further names after "or" or "and"; a
+    name without either must stand alone.
     """
-    known = {words: name for name, words in SENTENCES.items()}
-    known |= {words: f"names-{name}" for name, names in NAMES.items() for words in names}
-    pattern = (rf"(?:^|[\n{_STOP}]) *+(?:[0-9] ++)?(?:{LEAD.replace(' ', _GAP)})?({_any_of(known)})"
-               rf"(?= *+(?:[\n{_STOP}]|$))")
+    names = {words: f"names-{name}" for name, some in NAMES.items() for words in some}
+    tagged = names | {words: f"names-{name}" for name, words in SPDX_ONLY.items()}
+    known = {words: name for name, words in SENTENCES.items()} | tagged
+    start, end = rf"(?:^|[\n{_STOP}]) *+(?:[0-9] ++)?", rf"(?= *+(?:[\n{_STOP}]|$))"
+    whole = r"(?![a-z0-9.])"
+    tail, lead = _TAIL.replace(" ", _GAP), LEAD.replace(" ", _GAP)
+    spdx = "spdx license identifier ".replace(" ", _GAP)
+    # \G continues where the last match ended, with the next of several licences.
+    more = rf"(?<=[a-z0-9])\G(?:{_GAP}(?:only|or{_GAP}later))?+{_GAP}(?:or|and|with)(?:{_GAP}the)?+{_GAP}"
+    pattern = (rf"(?:{start}(?:{lead})(?!(?:mit|isc){_GAP}(?!or |and |licen)[a-z0-9])|{spdx}|{more}"
+               rf"|{start}(?=(?:{_any_of(SENTENCES.values())}){whole}|(?:{_any_of(names)}){tail}{end}))"
+               rf"({_any_of(known)}){whole}")
     ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     return F.transform(F.regexp_extract_all(_normal(text), F.lit(pattern), F.lit(1)),
                        lambda found: F.element_at(ids, F.regexp_replace(found, _GAP, " ")))
