@@ -16,7 +16,8 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.common import documents, small_batches, stored
@@ -24,8 +25,12 @@ from clickpulse.llm.common import documents, small_batches, stored
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Disclosure from which a term is generalised, and from which it is removed.
 GENERALISE, REMOVE = 0.8, 0.95
-#: A term and an entity must meet in this many different surroundings, so that copies of one text prove nothing.
-LEAST_CONTEXTS = 3
+#: A term and an entity must meet in this many different documents; copies of one text count as one.
+LEAST_DOCUMENTS = 3
+#: Words of a passage by which copies are told from different texts.
+PASSAGE = 3
+#: Languages whose function words are known; those name nobody.
+LANGUAGES = ("english", "german", "french", "spanish")
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -118,10 +123,7 @@ def term_counts(docs: DataFrame, most: int = 200_000) -> DataFrame:
 
 
 def terms_beside(texts: DataFrame) -> DataFrame:
-    """``text_key, term, context, starts, ends``: the terms of texts outside their ``spans``.
-
-    ``context`` stands for the words around a term's first occurrence.
-    """
+    """``text_key, term, starts, ends``: the terms of texts outside their ``spans``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
             rows = []
@@ -129,27 +131,48 @@ def terms_beside(texts: DataFrame) -> DataFrame:
                 taken = bytearray(len(text))
                 for s in spans:
                     taken[s["start"]:s["end"]] = b"\1" * (s["end"] - s["start"])
-                words = [(m.start(), m[0]) for m in re.finditer(r"\S+", text)]
-                seen: dict[str, tuple] = {}
-                for k, (start, word) in enumerate(words):
+                seen: dict[str, tuple[list[int], list[int]]] = {}
+                for start, word in ((m.start(), m[0]) for m in re.finditer(r"\S+", text)):
                     term = term_of(word)
                     start += len(word) - len(word.lstrip(_EDGES))
                     end = start + len(word.strip(_EDGES))
                     if len(term) < 3 or any(taken[start:end]):
                         continue
-                    if term not in seen:
-                        around = [term_of(w) for _, w in words[max(0, k - 1):k] + words[k + 1:k + 2]]
-                        seen[term] = (" ".join(around), [], [])
-                    seen[term][1].append(start)
-                    seen[term][2].append(end)
+                    starts, ends = seen.setdefault(term, ([], []))
+                    starts.append(start)
+                    ends.append(end)
                 rows += [(key, term, *found) for term, found in seen.items()]
-            columns = zip(*rows) if rows else [[]] * 5
-            kinds = [pa.int64(), pa.string(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            columns = zip(*rows) if rows else [[]] * 4
+            kinds = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
-                                             ["text_key", "term", "context", "starts", "ends"])
+                                             ["text_key", "term", "starts", "ends"])
 
     return texts.select("text_key", "text", "spans").mapInArrow(
-        run, "text_key long, term string, context string, starts array<int>, ends array<int>")
+        run, "text_key long, term string, starts array<int>, ends array<int>")
+
+
+def with_share(holders: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add ``share``: as what part of a document each text counts for its entity.
+
+    A text is divided by the number of the entity's texts that have the same
+    passages, taken at the median of its passages. Copies and near copies so
+    count as one document together, while texts that share no more than a
+    signature or a phrase count in full.
+    """
+    def passages(words: Column) -> Column:
+        return F.array_distinct(F.transform(
+            F.sequence(F.lit(0), F.greatest(F.size(words) - PASSAGE, F.lit(0))),
+            lambda at: F.xxhash64(*[F.get(words, at + k) for k in range(PASSAGE)])))
+
+    # As the argument of a function, the words are split once per text and not once per passage.
+    of_text = F.get(F.transform(F.array(F.split(F.lower(F.trim("text")), r"\s+")), passages), F.lit(0))
+    parts = stored(holders.select("text_key", "value").join(
+        texts.select("text_key", of_text.alias("passages")), "text_key").select(
+        "text_key", "value", F.explode("passages").alias("passage")), "passages")
+    common = parts.groupBy("value", "passage").agg(F.count("*").alias("n")).where("n > 1")
+    shares = parts.join(common, ["value", "passage"], "left").groupBy("text_key", "value").agg(
+        (1 / F.median(F.coalesce("n", F.lit(1)))).alias("share"))
+    return holders.join(shares, ["text_key", "value"])
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -161,12 +184,14 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     single = texts.dropDuplicates(["text_key"]).join(copies, "text_key")
     values = stored(single.select("text_key", "copies", F.explode("values").alias("value")), "entities")
     shared = values.groupBy("value").agg(F.sum("copies").alias("n_value"), F.count("*").alias("n_texts")).where(
-        F.col("n_texts") >= LEAST_CONTEXTS).drop("n_texts")
+        F.col("n_texts") >= LEAST_DOCUMENTS).drop("n_texts")
     holders = stored(values.join(shared, "value"), "holders")
+    holders = stored(with_share(holders, single.join(holders, "text_key", "left_semi")), "shares")
     beside = stored(terms_beside(single.join(holders, "text_key", "left_semi")), "terms")
-    pairs = beside.join(holders, "text_key").groupBy("value", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.sum("copies").alias("n_both"),
-        F.first("n_value").alias("n_value")).where(F.col("contexts") >= LEAST_CONTEXTS)
+    function_words = {w for language in LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(language)}
+    pairs = beside.where(~F.col("term").isin(function_words)).join(holders, "text_key").groupBy("value", "term").agg(
+        F.round(F.sum("share"), 6).alias("different"), F.sum("copies").alias("n_both"),
+        F.first("n_value").alias("n_value")).where(F.col("different") >= LEAST_DOCUMENTS)
     shared_information = F.log2(F.col("n_both") * F.lit(float(rows)) / (F.col("n_value") * F.col("n_docs")))
     disclosing = stored(
         pairs.join(term_counts(docs), "term")

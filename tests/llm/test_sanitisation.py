@@ -55,6 +55,17 @@ def test_terms_that_occur_only_with_an_entity(spark):
     assert "[EMAIL]" in text[120] and "Bluebird" not in text[120] and "jo@" not in text[120]
 
 
+def test_terms_of_a_signature(spark):
+    # A made-up person, project and address, always in the same words.
+    signature = "Regards, Jane Miller, Falcon Project, jane@example.org"
+    plain = made_up(80, seed=3)
+    signed = [f"{a} {b}\n{signature}" for a, b in zip(plain[:8], plain[8:16])]
+    docs = frame(spark, plain + [t + " regards project" for t in plain] + signed)
+    rows = {r["doc_id"]: r["terms"] for r in sanitisation.find_disclosures(docs).collect()}
+    for i, text in enumerate(signed):
+        assert {text[t["start"]:t["end"]] for t in rows[160 + i]} == {"Jane", "Miller", "Falcon"}
+
+
 def test_report_of_a_folder(spark, odd_dir):
     rows = sanitisation.document_disclosures(spark, odd_dir).collect()
     texts = {r["doc_id"]: r["text"] for r in documents(spark, odd_dir).collect()}
