@@ -1,11 +1,11 @@
-"""Remove passages that an earlier document already holds, by relative Lempel-Ziv parsing.
+"""Remove passages that an earlier document already holds, by looking up its windows of words.
 
 Documents are cut into blocks by id. Each block is indexed by its windows of
 13 consecutive words; the index tells a block which of its windows an earlier
-block holds. Every document is then parsed from left to right against all
-earlier documents: a factor grows word by word as long as its last window is
-known there, and where it ends the windows across the boundary are looked up
-too. Factors of at least one window are the duplicate spans.
+block holds. The words inside known windows are the duplicate spans, joined
+where they touch. A parse into longest matches would find the same words, but
+only with extra lookups across the ends of its matches, and each task would
+need the earlier texts themselves instead of one bit per window.
 """
 
 from __future__ import annotations
@@ -49,7 +49,7 @@ class Block:
             self.print = self.print * np.uint64(0x9E3779B97F4A7C15) + word[self.at + k]
 
     def covered(self, known: np.ndarray) -> np.ndarray:
-        """Words inside a known window: the factors of the parse, joined where they touch."""
+        """Words inside a known window."""
         size = int(self.ends[-1]) if len(self.ends) else 0
         starts = self.at[known]
         edges = np.bincount(starts, minlength=size + 1) - np.bincount(starts + self.window, minlength=size + 1)
