@@ -95,12 +95,13 @@ def _landed(size: np.ndarray, p: np.ndarray) -> np.ndarray:
     return p
 
 
-def _flight(seed: int, land: bool, key: list[str]):
+def _flight(seed: int, per_block: int, key: list[str]):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
+        land = rows["n_docs"].iloc[0] <= per_block
         rows = rows.sort_values(["size", *key], ascending=[False] + [True] * len(key), kind="stable")
         rng = np.random.default_rng([seed, int(rows["source_no"].iloc[0]), int(rows["block"].iloc[0])])
         size, p = rows["size"].to_numpy(), rows["chance"].to_numpy(copy=True)
-        # The last flight leaves out a few documents of all sizes, for a landing close to the target.
+        # A source's last flight leaves out a few documents of all sizes, for a landing close to the target.
         flies = np.ones(len(rows), dtype=bool)
         if land:
             flies[np.linspace(0, len(rows) - 1, LANDING).astype(int)] = False
@@ -118,7 +119,8 @@ def take_counts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, amount: flo
     document without words may be taken but adds nothing. The documents of a
     source are dealt into blocks by id, so a source of any size is spread over
     many tasks. A block leaves at most two documents open; these are dealt
-    again until a source fits one block, where the last ones are rounded.
+    again until the source fits one block, where its last ones are rounded,
+    whatever the size of other sources.
     The same rows and seed give the same mix.
     """
     sizes = docs.select(*key, "source", "size")
@@ -140,7 +142,7 @@ def take_counts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, amount: flo
         last = groups_of(most_docs, per_block) == 1
         dealt = left.withColumn("block", F.expr(
             f"pmod(xxhash64({', '.join(key)}), greatest(1, ceil(n_docs / {per_block})))").cast("long"))
-        flown = stored(dealt.groupBy("source_no", "block").applyInPandas(_flight(seed, last, list(key)), dealt.schema), "flights")
+        flown = stored(dealt.groupBy("source_no", "block").applyInPandas(_flight(seed, per_block, list(key)), dealt.schema), "flights")
         decided.append(flown.where(~is_open))
         if last:
             break

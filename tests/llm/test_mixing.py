@@ -50,6 +50,13 @@ def test_documents_are_balanced_too(spark):
         assert abs(sum(r["copies"] for r in own) - expected) <= 2
 
 
+def test_small_sources_land_alike_beside_a_large_one(spark):
+    docs = frame(spark, made_up(600), sources=("large",) * 9 + ("small", "tiny", None))
+    in_blocks, at_once = ({r["doc_id"]: r["copies"] for r in mixed(docs, block=block) if r["source"] != "large"}
+                          for block in (64, 4096))
+    assert len(in_blocks) == 150 and in_blocks == at_once
+
+
 def test_empty_table_and_texts_without_words(spark):
     assert mixed(spark.createDataFrame([], DOCUMENTS)) == []
     assert [r["copies"] * r["size"] for r in mixed(frame(spark, [None, "", " "]))] == [0, 0, 0]
