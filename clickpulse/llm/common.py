@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -30,6 +31,27 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: The columns of documents that operators read.
+OWN_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+
+
+def any_columns(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let ``step``, which returns rows of its documents, take further columns of any name.
+
+    Those may repeat each other or be called as a helper column of the step:
+    it sees them numbered, and they get their names back. Of a repeated
+    document column the first is read.
+    """
+    @wraps(step)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        names, numbered = docs.columns, []
+        for at, name in enumerate(names):
+            own = name.lower() in OWN_COLUMNS and name.lower() not in numbered
+            numbered.append(name.lower() if own else f"_column_{at}")
+        return step(docs.toDF(*numbered), *args, **options).toDF(*names)
+    return run
+
+
 def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, ROWS_AT_ONCE):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
+from clickpulse.llm.common import any_columns, documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
 
 #: Digests per filter: about 280 kB each.
 PER_FILTER = 250_000
@@ -179,6 +179,7 @@ def _equal_bytes(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return texts.groupBy("text_sha256").agg(F.min("text").alias("a"), F.max("text").alias("b")).where("a = b")
 
 
+@any_columns
 def without_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, columns unchanged.
 

@@ -1,8 +1,9 @@
 """Recognise software and content licences in texts by their sentences.
 
-Every text is normalised and searched for known licence sentences. A document's sentence identifiers, in order, are then held against
-ordered rules: a rule names a licence where its sentences come in that order.
-Only built-in column functions are used.
+Every text is normalised and searched for known licence sentences. A document's
+sentence identifiers, in order, are then held against ordered rules: a rule
+names a licence where its sentences come in that order. Each rule reads the
+identifiers once. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _cc_names(parts: str, version: str) -> tuple[str, ...]:
 #: Names by which a sentence like "Released under the ... License" calls a licence.
 NAMES = {
     "Apache-2.0": ("apache license version 2.0", "apache license 2.0", "apache license v2.0", "apache 2.0 license",
-                   "apache 2.0"),
+                   "apache 2.0", "apache license version 2.0 january 2004"),
     "MIT": ("mit license", "mit licence"),
     "ISC": ("isc license",),
     "BSD-2-Clause": ("bsd 2 clause license", "bsd 2 clause", "2 clause bsd license", "simplified bsd license"),
@@ -62,10 +63,15 @@ NAMES = {
        for parts in ("by", "by sa", "by nc", "by nd", "by nc sa", "by nc nd")},
     "CC0-1.0": ("cc0 1.0", "cc0 1.0 universal", "creative commons zero v1.0 universal"),
     "Unlicense": ("unlicense",),
+    "BSL-1.0": ("boost software license version 1.0", "boost software license 1.0", "bsl 1.0",
+                "boost software license version 1.0 august 17th 2003"),
+    "Zlib": ("zlib license", "zlib libpng license"),
+    **{f"EPL-{v}": tuple(f"{name} {mark}{v}" for name in ("eclipse public license", "epl")
+                         for mark in ("", "v", "v ", "version ")) for v in ("1.0", "2.0")},
 }
 
 #: Identifiers that are too short to name a licence elsewhere than after the SPDX tag.
-SPDX_ONLY = {"MIT": "mit", "ISC": "isc"}
+SPDX_ONLY = {"MIT": "mit", "ISC": "isc", "Zlib": "zlib"}
 
 #: Sentences of the licence texts themselves, normalised.
 SENTENCES = {
@@ -78,17 +84,26 @@ SENTENCES = {
                   "substantial portions of the software",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
                  "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "permission to use copy modify and distribute this software for any purpose with or without fee is "
+                     "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided "
                  "that the following conditions are met",
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the "
                   "following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and "
                   "the following disclaimer in the documentation and or other materials provided with the distribution",
-    "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
-                 "promote products derived from this software without specific prior written permission",
+    # Stands after "neither the name of" and any organisation.
+    "bsd-names": "nor the names of its contributors may be used to endorse or promote products derived from this software "
+                 "without specific prior written permission",
     "apache-unless": "unless required by applicable law or agreed to in writing software distributed under the license is "
                      "distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "apache-may-not": "you may not use this file except in compliance with the license",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+                   "software and accompanying documentation covered by this license the software to use reproduce display "
+                   "distribute execute and transmit the software",
+    "zlib-warranty": "in no event will the authors be held liable for any damages arising from the use of this software",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications "
+                  "and to alter it and redistribute it freely subject to the following restrictions",
     "public-domain": "this is free and unencumbered software released into the public domain",
 }
 
@@ -96,10 +111,13 @@ SENTENCES = {
 RULES = (
     ("MIT", ("mit-grant", "mit-notice")),
     ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("Apache-2.0", ("apache-may-not", "apache-unless")),
     ("Unlicense", ("public-domain",)),
+    ("BSL-1.0", ("boost-grant",)),
+    ("Zlib", ("zlib-warranty", "zlib-grant")),
     *((name, (f"names-{name}",)) for name in NAMES),
 )
 
@@ -108,7 +126,10 @@ LEAD = ("(?:(?:this|the) (?:work|software|file|program|project|document|text|con
         "(?:dual |also )?(?:licensed|released|distributed|available|published|provided) under "
         "(?:the )?(?:terms of )?(?:the |an? )?"
         "|you can redistribute it and or modify it under the terms of the "
-        "|this source code form is subject to the terms of the ")
+        "|this source code form is subject to the terms of the "
+        "|this program and the accompanying materials are made available under the terms of the ")
+#: What stands before an organisation that may not be named in advertisements, and how long its name may be.
+_NEITHER, _LONGEST_NAME = "neither the name of ", 200
 #: What may follow a name that stands alone on its line.
 _TAIL = "(?: (?:international|unported|generic|universal|public|licen[sc]e|only|or later))*+"
 
@@ -145,7 +166,8 @@ def sentence_ids(text: Column) -> Column:
     spdx = "spdx license identifier ".replace(" ", _GAP)
     # \G continues where the last match ended, with the next of several licences.
     more = rf"(?<=[a-z0-9])\G(?:{_GAP}(?:only|or{_GAP}later))?+{_GAP}(?:or|and|with)(?:{_GAP}the)?+{_GAP}"
-    pattern = (rf"(?:{start}(?:{lead})(?!(?:mit|isc){_GAP}(?!or |and |licen)[a-z0-9])|{spdx}|{more}"
+    neither = rf"{_NEITHER.replace(' ', _GAP)}[^\x00]{{1,{_LONGEST_NAME}}}?(?<![a-z0-9])(?=nor{_GAP}the{_GAP}names)"
+    pattern = (rf"(?:{start}{neither}|{start}(?:{lead})(?!(?:mit|isc){_GAP}(?!or |and |licen)[a-z0-9])|{spdx}|{more}"
                rf"|{start}(?=(?:{_any_of(SENTENCES.values())}){whole}|(?:{_any_of(names)}){tail}{end}))"
                rf"({_any_of(known)}){whole}")
     ids = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
@@ -153,6 +175,16 @@ def sentence_ids(text: Column) -> Column:
                        lambda found: F.element_at(ids, F.regexp_replace(found, _GAP, " ")))
 
 
+def _in_order(found: Column, ids: tuple[str, ...]) -> Column:
+    """Whether ``found`` has all ``ids`` in their order, others between them or not."""
+    if len(ids) == 1:
+        return F.array_contains(found, ids[0])
+    wanted = F.array(*map(F.lit, ids))
+    # The number of ids met so far is the place of the next one.
+    met = F.aggregate(found, F.lit(0), lambda n, x: n + F.when(F.get(wanted, n) == x, 1).otherwise(0))
+    return met == len(ids)
+
+
 def scan_licences(docs: DataFrame) -> DataFrame:
     """``doc_id, licences, sentences`` for every row: licences named or quoted, and the evidence in order.
 
@@ -160,8 +192,7 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     licence sentence. Of BSD licences only the most specific is reported.
     """
     found = docs.select("doc_id", F.coalesce(sentence_ids(F.col("text")), F.array().cast("array<string>")).alias("sentences"))
-    line = F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" "))
-    matches = [F.when(line.rlike(r" (\S+ )*?".join(("", *ids)) + " "), F.lit(name)) for name, ids in RULES]
+    matches = [F.when(_in_order(F.col("sentences"), ids), F.lit(name)) for name, ids in RULES]
     licences = F.array_distinct(F.filter(F.array(*matches), lambda x: x.isNotNull()))
     specific = F.when(F.array_contains(licences, "BSD-3-Clause") & ~F.array_contains("sentences", "names-BSD-2-Clause"),
                       F.array_remove(licences, "BSD-2-Clause")).otherwise(licences)

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, groups_of, running_total, stored
+from clickpulse.llm.common import any_columns, documents, groups_of, running_total, stored
 
 WEIGHTS = (3, 1, 2)
 #: Documents of a source that are left for the final rounding, beside two from the flight.
@@ -160,6 +160,7 @@ def with_size(docs: DataFrame) -> DataFrame:
     return docs.withColumn("size", F.coalesce(words, F.lit(0)).cast("long"))
 
 
+@any_columns
 def mix_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: every row of ``docs`` as often as :func:`take_counts` says, columns unchanged."""
     numbered = "row_number() over (partition by doc_id order by source, xxhash64(text))"

@@ -19,6 +19,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from clickpulse.llm.common import byte_characters, documents, groups_of, small_batches, stored
 
@@ -39,6 +40,21 @@ def byte_level_encoding(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
+class Encoder:
+    """Token ids of whole texts, special tokens recognised."""
+
+    def __init__(self, path: str):
+        self.path, self.fast, self.plain = path, byte_level_encoding(path), None
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            # The fast splitter gives up on about a million blanks in a row.
+            self.plain = self.plain or Tokenizer.from_file(self.path)
+            return np.array(self.plain.encode(text, add_special_tokens=False).ids)
+
+
 def cut(length: int, capacity: int) -> list[tuple[int, int]]:
     """Start and length of a document's pieces: all full but the first."""
     first = (length - 1) % capacity + 1
@@ -56,11 +72,11 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
     schema = f"doc_id {id_type}, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = byte_level_encoding(tokenizer)
+        encoder = Encoder(tokenizer)
         for batch in small_batches(batches):
             rows, which, ids = [], [], []
             for k, text in enumerate(batch.column("text").to_pylist()):
-                tokens = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), end_id).astype("<u4")
+                tokens = np.append(encoder.encode(text or ""), end_id).astype("<u4")
                 for piece, (start, length) in enumerate(cut(len(tokens), capacity)):
                     part = tokens[start:start + length]
                     which.append(k)

@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, small_batches, stored, text_bytes
+from clickpulse.llm.common import any_columns, documents, small_batches, stored, text_bytes
 from clickpulse.sources.tables import read_table
 
 FEATURES = (
@@ -134,6 +134,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
+@any_columns
 def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without those that the classifier rejects, columns unchanged.
 

@@ -20,7 +20,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, small_batches, stored
+from clickpulse.llm.common import any_columns, documents, small_batches, stored
 
 KINDS = ("email", "ip", "card", "phone", "term")
 #: Disclosure from which a term is generalised, and from which it is removed.
@@ -65,7 +65,7 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end (in characters, exclusive) of personal data, by kind and then start."""
     spans = [("email", *span) for span in emails(text)]
     spans += [("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+              if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(digits := _NOT_DIGITS.sub("", m[0])) <= 19 and passes_luhn(digits):
             spans.append(("card", *m.span()))
@@ -234,6 +234,7 @@ def _cleaned(text: str, spans: list[dict], terms: list[dict]) -> str:
     return "".join([*out, text[at:]])
 
 
+@any_columns
 def sanitised(docs: DataFrame) -> DataFrame:
     """``docs`` with personal data and disclosing terms taken out of ``text``, other columns unchanged."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.llm.common import documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
+from clickpulse.llm.common import any_columns, documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
 from clickpulse.llm.components import components
 
 SHINGLE = 3
@@ -143,6 +143,7 @@ def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, c
     return found.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id", "group_print", *carry)
 
 
+@any_columns
 def without_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with the smallest id left of each group of near copies, columns unchanged.
 

@@ -30,13 +30,18 @@ END_ID = 2
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
+class UnknownCharacter(Exception):
+    """A word holds a character that Python does not know, but the tokenizer may."""
+
+
 class WordEncoder:
     """Encodes texts by a lower-case, byte-level tokenizer with word ends, each distinct word once.
 
     Such a tokenizer never joins words, so common ones are looked up instead of
     encoded again. About ``most`` words are remembered. Texts with special
-    tokens, with a capital sigma, or with the control characters that Python
-    takes for white space and the tokenizer does not, are encoded whole.
+    tokens, with a capital sigma, with the control characters that Python
+    takes for white space and the tokenizer does not, or with characters newer
+    than Python's tables are encoded whole.
     """
 
     def __init__(self, path: str, most: int = 300_000):
@@ -52,6 +57,8 @@ class WordEncoder:
         # A word of letters is one part; most others are one with a mark behind it.
         if word.isalpha() or word[:-1].isalpha() and word[-1] in ".,":
             parts = [word] if word.isalpha() else [word[:-1], word[-1]]
+        elif any(unicodedata.category(c) == "Cn" for c in word):
+            raise UnknownCharacter
         else:
             parts = PARTS.findall(word)
         if len(parts) == 1:
@@ -62,14 +69,20 @@ class WordEncoder:
         self.known[word] = ids
         return ids
 
+    def _encode_whole(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind)
+
     def encode(self, text: str) -> np.ndarray:
         if any(map(text.__contains__, self.whole)):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.kind)
+            return self._encode_whole(text)
         if len(self.known) > self.most:
             self.known.clear()
         words = unicodedata.normalize("NFC", text).lower().split()
         known = self.known
-        return np.frombuffer(b"".join([known.get(w) or self._learn(w) for w in words]), dtype=self.kind)
+        try:
+            return np.frombuffer(b"".join([known.get(w) or self._learn(w) for w in words]), dtype=self.kind)
+        except UnknownCharacter:
+            return self._encode_whole(text)
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:

@@ -14,9 +14,10 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def test_ids_equal_the_tokenizers_library():
-    plain, fast = Tokenizer.from_file(PATH), packing.byte_level_encoding(PATH)
-    for text in [t or "" for t in ODD_TEXTS] + made_up(50) + ["It's  12 o'clock\n\n \t日本 😀 é "]:
-        assert fast.encode(text, allowed_special="all") == plain.encode(text, add_special_tokens=False).ids
+    plain, encoder = Tokenizer.from_file(PATH), packing.Encoder(PATH)
+    blanks = [" " * 1_000_000, "a" + "\n" * 1_200_000 + "b"]
+    for text in [t or "" for t in ODD_TEXTS] + made_up(50) + ["It's  12 o'clock\n\n \t日本 😀 é ", *blanks]:
+        assert encoder.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("length, expected", [

@@ -33,6 +33,7 @@ def test_spans_match_the_stated_patterns():
         text = "".join(rng.choices(pieces, k=rng.randint(1, 14)))
         assert sanitisation.personal_spans(text) == spans_by_hand(text), text
     assert sanitisation.personal_spans("1" * 200_000 + "a" * 200_000 + "@") == []
+    assert sanitisation.personal_spans("1.2.3." + "0" * 5000 + "255") == [("ip", 0, 5009)]
 
 
 def test_terms_that_occur_only_with_an_entity(spark):

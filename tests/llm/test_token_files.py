@@ -14,7 +14,8 @@ PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def test_words_encoded_once_give_the_same_ids():
     plain, words = Tokenizer.from_file(PATH), token_files.WordEncoder(PATH, most=50)
-    texts = [t or "" for t in ODD_TEXTS] + made_up(60) + ["It's 12 O'Clock \x85ÀÉ é ΣΑΣ 日本 😀", " ́a"]
+    texts = [t or "" for t in ODD_TEXTS] + made_up(60) + ["It's 12 O'Clock \x85ÀÉ é ΣΑΣ 日本 😀", " ́a",
+                                                         "new \u1c89 letters\ua7d4b \U0003134f."]
     for text in texts + [t.title() + "." for t in texts]:
         assert words.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
 
