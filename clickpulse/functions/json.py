@@ -81,11 +81,18 @@ def as_text(field: Column) -> Column:
     return field.cast("string")
 
 
+#: What stands between the numbers of a payload (strings included), then a number.
+_NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-(?![0-9]))*+)(-?[0-9][0-9.eE+-]*+)'
+
+
 def number_text(payload: str | Column, field: str) -> Column:
-    """A numeric field as it is written in the payload: ``1.0`` stays ``1.0``
-    and digits beyond any number type are kept."""
-    parsed = F.from_json(col_of(payload).cast("string"), f"`{field}` STRING", {"allowSingleQuotes": "false"})
-    return parsed.getField(field)
+    """A numeric field exactly as it is written in the payload.
+
+    The parser would read ``1.10`` as ``1.1`` and round long numbers, so all
+    numbers are put in quotes first and read as text.
+    """
+    quoted = F.regexp_replace(col_of(payload).cast("string"), _NUMBERS, '$1"$2"')
+    return F.from_json(quoted, f"`{field}` STRING", {"allowSingleQuotes": "false"}).getField(field)
 
 
 def integer_millis(field: Column, field_type: Column | None = None) -> Column:

@@ -223,3 +223,59 @@ def watermark_delay_choice(events: DataFrame, max_late_per_1000: tuple[int, ...]
             F.when(fits, F.col("all_late")).otherwise(F.col(f"_{limit}.late")).alias("late"), F.col("events"))
 
     return found.withColumn("events", clicks).select(F.inline(F.array(*map(choice, max_late_per_1000))))
+
+
+#: Arrival numbers that are counted together.
+_NUMBERS = 1 << 20
+
+
+def counted_up_to(numbers: DataFrame, points: DataFrame) -> DataFrame:
+    """``number, n``: how many different ``numbers`` are at most each of the ``points``, which are among them.
+
+    Numbers are counted within blocks; only the block totals are summed in one task.
+    """
+    different = numbers.distinct().withColumn("block", F.floor(F.col("number") / _NUMBERS))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    totals = different.groupBy("block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = different.withColumn("_place", F.row_number().over(Window.partitionBy("block").orderBy("number")))
+    return placed.join(points.distinct(), "number", "left_semi").join(totals, "block").select(
+        "number", (F.col("_before") + F.col("_place")).alias("n"))
+
+
+def first_arrivals(events: DataFrame, partition: str = "source_partition", size_ms: int = WINDOW_MS) -> DataFrame:
+    """The smallest ``seq`` of a valid event per source partition and window."""
+    return valid_events(events).groupBy(partition, window_start("eventTime", size_ms).alias("windowStart")).agg(
+        F.min("seq").alias("seq"))
+
+
+def window_close_delay(firsts: DataFrame, arrivals: DataFrame, partition: str = "source_partition",
+                       size_ms: int = WINDOW_MS, ranges: int | None = None) -> DataFrame:
+    """Per window, the arrivals at which the first and the last partition pass its end, and how many lie between.
+
+    ``firsts`` comes from :func:`first_arrivals`, ``arrivals`` has the ``seq`` of
+    all valid events. A partition passes a window with its earliest event of any
+    later window: a running minimum from the last window back. Between two of
+    its windows that arrival stays the same, so each partition gives one step per
+    window it has, and the last partition to pass is the running maximum of all steps.
+    """
+    backwards = firsts.select(partition, "windowStart", "seq", (-F.col("windowStart")).alias("_back"), (-F.col("seq")).alias("_less"))
+    later = with_seen_before(backwards, "_back", value="_less", out="_later", ranges=ranges, keys=[partition])
+    steps = with_seen_before(later, "windowStart", value="windowStart", out="_from", ranges=ranges, keys=[partition]).select(
+        F.col("_from").alias("windowStart"), F.least("seq", -F.col("_later")).alias("_step"))
+    # A partition's first step also holds for all windows before its own.
+    base = steps.where("windowStart is null").agg(F.max("_step")).scalar()
+    last = firsts.groupBy(partition).agg(F.max("windowStart").alias("_last")).agg(F.min("_last")).scalar()
+    windows = firsts.groupBy("windowStart").agg(F.min("seq").alias("seq")).select(
+        "windowStart", (-F.col("windowStart")).alias("_back"), (-F.col("seq")).alias("_less"))
+    passed = with_seen_before(windows, "_back", value="_less", out="_first", ranges=ranges).join(
+        steps.groupBy("windowStart").agg(F.max("_step").alias("_step")), "windowStart", "left")
+    bounds = with_seen_before(passed, "windowStart", value="_step", out="_steps", ranges=ranges).select(
+        "windowStart", (-F.col("_first")).alias("first_seq"),
+        F.when(F.col("windowStart") < last, F.greatest("_steps", "_step", base)).alias("all_seq"))
+    ends = bounds.where("all_seq is not null").select(F.explode(F.array("first_seq", "all_seq")).alias("number"))
+    ranks = counted_up_to(arrivals.select(F.col("seq").alias("number")), ends)
+    first, all_ = (ranks.select(F.col("number").alias(f"{w}_seq"), F.col("n").alias(f"_{w}_n")) for w in ("first", "all"))
+    return bounds.join(first, "first_seq", "left").join(all_, "all_seq", "left").select(
+        "windowStart", (F.col("windowStart") + F.lit(size_ms).cast("long")).alias("windowEnd"), "first_seq", "all_seq",
+        (F.col("_all_n") - F.col("_first_n")).cast("long").alias("delay_arrivals"))

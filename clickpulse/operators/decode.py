@@ -104,6 +104,22 @@ _CLICK_FIELDS = ["articleId", "action", "eventTime"]
 _COUNT_FIELDS = ["articleId", "count", "windowStart", "windowEnd"]
 
 
+def _with_reason(messages: DataFrame, value: str) -> DataFrame:
+    """Messages with their parsed payload, the checks of its fields and ``_reason``."""
+    parsed = messages.withColumn(PARSED, J.parse_fields(value, _CLICK_FIELDS))
+    # Small steps: field types, per-field checks, then the reason. One large
+    # expression would exceed the size whole-stage code generation compiles and
+    # fall back to interpreted evaluation.
+    checked = typed_fields(parsed, _CLICK_FIELDS).select("*", *_click_checks(value))
+    return checked.select("*", _click_reason(value).alias("_reason"))
+
+
+def click_reasons(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Every record with its ``reason`` alone, for jobs that need no typed fields."""
+    keep = [c for c in messages.columns if c not in (value, "reason")]
+    return emit_fields(_with_reason(messages, value), keep, [("reason", F.col("_reason"))])
+
+
 def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     """Every record with ``reason`` (null when accepted) and, for accepted
     ones, ``articleId``, ``action`` and ``eventTime``. Other columns are kept.
@@ -112,13 +128,7 @@ def classify_clicks(messages: DataFrame, value: str = "value") -> DataFrame:
     the live job and backfills decode alike.
     """
     keep = [c for c in messages.columns if c not in _CLICK_FIELDS + ["reason"]]
-    parsed = messages.withColumn(PARSED, J.parse_fields(value, _CLICK_FIELDS))
-    # Small steps: field types, per-field checks, the reason, then outputs.
-    # One large expression would exceed the size whole-stage code generation
-    # compiles and fall back to interpreted evaluation.
-    checked = typed_fields(parsed, _CLICK_FIELDS).select("*", *_click_checks(value))
-    reasoned = checked.select("*", _click_reason(value).alias("_reason"))
-    return emit_fields(reasoned, keep, _click_fields(value))
+    return emit_fields(_with_reason(messages, value), keep, _click_fields(value))
 
 
 ACCEPTED, REJECTED = "accepted", "rejected"

@@ -128,6 +128,15 @@ def window_count_changes(spark: SparkSession, folder: str) -> DataFrame:
     return windows.window_count_changes(click_events(spark, folder))
 
 
+def window_close_delay(spark: SparkSession, folder: str) -> DataFrame:
+    """How many arrivals pass between the first and the last source partition
+    passing each window's end, which a minimum over partitions waits for."""
+    events = click_events(spark, folder)
+    path = new_work_dir(spark, "first-arrivals")
+    write_table(arrival.first_arrivals(events), path)
+    return arrival.window_close_delay(spark.read.parquet(path), windows.valid_events(events))
+
+
 def partition_silences(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of 5-second windows in which a source partition carried no valid click."""
     return windows.partition_silences(click_events(spark, folder))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import schemas
-from clickpulse.operators import decode, export, topic, windows
-from clickpulse.session import new_work_dir
+from clickpulse.operators import decode, export, lag, topic, windows
+from clickpulse.session import checkpoint_root, new_work_dir
 from clickpulse.sinks.files import write_lines
 from clickpulse.sinks.streams import read_output
 from clickpulse.sources.tables import click_messages, offset_commits
@@ -20,12 +20,12 @@ TYPED_COLUMNS = ["ingest_seq", "kafka_partition", "kafka_offset", "articleId", "
 
 def classify_click_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw click message with its rejection reason (null when it decodes)."""
-    return decode.classify_clicks(click_messages(spark, folder)).select("ingest_seq", "reason")
+    return decode.click_reasons(click_messages(spark, folder)).select("ingest_seq", "reason")
 
 
 def reject_reason_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Raw click messages per rejection reason, ``accepted`` included."""
-    return decode.reason_counts(decode.classify_clicks(click_messages(spark, folder)))
+    return decode.reason_counts(decode.click_reasons(click_messages(spark, folder)))
 
 
 def accepted_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -127,6 +127,12 @@ def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:
     return topic.consumer_lag(offset_commits(spark, folder), click_messages(spark, folder))
 
 
+def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each consumer group trailed its partition at every commit."""
+    checkpoint_root(spark)
+    return lag.consumer_lag_history(offset_commits(spark, folder), click_messages(spark, folder))
+
+
 def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     """Commits that moved a consumer group backwards in a partition."""
     return topic.offset_rewinds(offset_commits(spark, folder))

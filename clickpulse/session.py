@@ -33,3 +33,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path``, and the path as that system takes it."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), place
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder a new name within its file system; ``to`` must not exist."""
+    fs, place = hadoop_path(spark, path)
+    target = hadoop_path(spark, to)[1]
+    fs.mkdirs(target.getParent())
+    if fs.exists(target) or not fs.rename(place, target):
+        raise FileExistsError(to)

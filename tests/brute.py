@@ -41,10 +41,12 @@ def _to_millis(v):
     return n
 
 
-def _json_number_text(v):
+def _json_number_text(v, raw):
     if isinstance(v, bool):
         return "true" if v else "false"
-    return str(v)
+    # Read again with every number as its own text.
+    as_written = json.JSONDecoder(parse_int=str, parse_float=str)
+    return as_written.raw_decode(bytes(raw).decode("utf-8").lstrip(" \t\r\n"))[0]["articleId"]
 
 
 def classify_click(raw):
@@ -67,7 +69,7 @@ def classify_click(raw):
     art = obj.get("articleId")
     if art is None or isinstance(art, (dict, list)):
         return ("bad_article_id", None, None, None)
-    art_text = art if isinstance(art, str) else _json_number_text(art)
+    art_text = art if isinstance(art, str) else _json_number_text(art, raw)
     act = None if action is _MISSING or action is None else "CLICK"
     return (None, art_text, act, ms)
 

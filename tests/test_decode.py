@@ -81,3 +81,15 @@ def test_numeric_ids_keep_their_text_and_times_end_at_the_last_digit(spark):
     found = decode.classify_clicks(spark.createDataFrame(rows, "value string")).select("value", "articleId", "reason").collect()
     got = {r["value"]: (r["articleId"], r["reason"]) for r in found}
     assert [got[v] for v, in rows] == [(i, None) for i in ids] + [(None, "bad_event_time")]
+
+
+def test_numeric_ids_stay_as_written(spark):
+    # Payloads made up for this test; numbers in strings and in other objects must not be taken.
+    long = "1234567890123456789012345678901234567.5"
+    written = ["1", "1.0", "1.10", "1.1", "1e3", "1E+3", "-0", long, long[:-1] + "6"]
+    rest = '"x":"say \\"12\\" {-3","y":{"articleId":7,"z":[1.50,-2]},"action":"CLICK","eventTime":1000'
+    payloads = [f'{{{rest},"articleId":{n}}} 9 "' for n in written] + [f'{{"articleId":8,"articleId":{n},{rest}}}' for n in written]
+    payloads.append('{"x":"' + '\\\\' * 100_000 + '","articleId":2.50,"eventTime":1000}')
+    frame = spark.createDataFrame([(k, p.encode()) for k, p in enumerate(payloads)], "k int, value binary")
+    rows = decode.classify_clicks(frame).orderBy("k").collect()
+    assert [r["articleId"] for r in rows] == written * 2 + ["2.50"]

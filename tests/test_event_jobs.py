@@ -8,7 +8,7 @@ from clickpulse.operators import windows
 from clickpulse.plans import events, result_sql
 from tests.oracle import assert_same_rows
 
-JOBS = [
+JOBS = ["window_close_delay", 
     "assign_windows", "window_counts", "minute_counts", "partition_window_counts",
     "article_totals", "window_totals", "count_json_records", "count_text_lines",
     "click_event_producer", "dedupe_landed_events", "partition_watermarks",

@@ -7,7 +7,7 @@ from clickpulse.plans import messages, result_sql
 from tests import brute
 from tests.oracle import assert_same_rows, duck, rows_of_spark
 
-SQL_JOBS = ["read_input_topic", "consumer_lag", "offset_rewinds", "partition_load",
+SQL_JOBS = ["consumer_lag_history", "read_input_topic", "consumer_lag", "offset_rewinds", "partition_load",
             "producer_retry_duplicates"]
 
 
