@@ -4,8 +4,8 @@
     python -m clickpulse stream --brokers kafka:9092 --input-topic article-clicks \\
         --output-topic article-counts --work /shared/click-counts
 
-``run`` writes the job's result as Parquet. ``stream`` starts the decoder and
-the counter (and, with ``--tap``, the tap) and waits for them.
+``run`` writes the job's result as Parquet. ``stream`` runs the whole live job
+(log, counts, rejected records, positions) until it is stopped.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ import inspect
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.plans import demo, events, logs, messages, published, streams
+from clickpulse.plans import demo, events, logs, messages, published, sends, streams
 
-_MODULES = [events, messages, published, logs, demo, streams]
+_MODULES = [events, messages, published, sends, logs, demo, streams]
 
 
 def job_names() -> list[str]:
@@ -54,9 +54,8 @@ def main(argv: list[str] | None = None) -> None:
     live.add_argument("--input-topic", required=True)
     live.add_argument("--output-topic", required=True)
     live.add_argument("--work", required=True, help="shared folder for checkpoints and tables")
-    live.add_argument("--tap", action="store_true", help="also log every accepted click")
-    live.add_argument("--partitions", type=int, default=0,
-                      help="topic partitions; when given, one watermark per partition")
+    live.add_argument("--by-partition", action="store_true",
+                      help="keep one watermark per topic partition and follow the smallest")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -67,23 +66,13 @@ def main(argv: list[str] | None = None) -> None:
         find_job(args.job)(spark, args.archive).write.mode("errorifexists").parquet(args.output)
         return
 
-    from clickpulse.sinks.kafka import write_count_stream
-    from clickpulse.sinks.streams import TapLog
+    from clickpulse.sinks.kafka import publish_counts
     from clickpulse.sources.kafka import read_click_topic
-    from clickpulse.streaming.job import start_click_counts
+    from clickpulse.streaming.whole import ClickJob, start_click_job
 
-    records = read_click_topic(spark, args.brokers, args.input_topic)
-
-    def sink(counts):
-        return write_count_stream(counts, args.brokers, args.output_topic,
-                                  f"{args.work}/checkpoint/kafka")
-
-    tap = TapLog(f"{args.work}/tap-log", f"{args.work}/tap-index") if args.tap else None
-    partitions = list(range(args.partitions)) if args.partitions else None
-    queries = start_click_counts(spark, records, sink, args.work, tap=tap, partitions=partitions)
-    spark.streams.awaitAnyTermination()
-    for q in queries:
-        q.stop()
+    job = ClickJob(args.work, by_partition=args.by_partition,
+                   publish=lambda counts: publish_counts(counts, args.brokers, args.output_topic))
+    start_click_job(read_click_topic(spark, args.brokers, args.input_topic), job).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -116,7 +116,7 @@ def _with_reason(messages: DataFrame, value: str) -> DataFrame:
 
 def click_reasons(messages: DataFrame, value: str = "value") -> DataFrame:
     """Every record with its ``reason`` alone, for jobs that need no typed fields."""
-    keep = [c for c in messages.columns if c not in (value, "reason")]
+    keep = [c for c in messages.columns if c != "reason"]
     return emit_fields(_with_reason(messages, value), keep, [("reason", F.col("_reason"))])
 
 

@@ -9,6 +9,8 @@ from clickpulse.functions.time import epoch_ms
 from clickpulse.operators.arrival import with_seen_before
 
 RECORD_KEY = ["topic", "kafka_partition", "kafka_offset"]
+#: Arrival numbers whose records are numbered together.
+_ARRIVALS = 1 << 20
 
 
 def distinct_records(messages: DataFrame,
@@ -188,3 +190,22 @@ def retry_inflated_counts(accepted_records: DataFrame, size_ms: int = 5000) -> D
         "counted", "without_retries",
         (F.col("counted") - F.col("without_retries")).alias("retries"),
     )
+
+
+def rekeyed(records: DataFrame, partitions: int = 16) -> DataFrame:
+    """Accepted records keyed by their article, with the partition and offset they get in a topic of ``partitions``.
+
+    Offsets follow ``first_seq``. Records are numbered within blocks of arrival
+    numbers and shifted by the sizes of earlier blocks, so the partition of a
+    very popular article is numbered by many tasks.
+    """
+    placed = records.select(
+        *RECORD_KEY, F.col("articleId").alias("new_key"), "value", "first_seq",
+        F.pmod(F.xxhash64("articleId"), F.lit(partitions)).cast("int").alias("new_partition"),
+        F.floor(F.col("first_seq") / _ARRIVALS).alias("_block"))
+    earlier = Window.partitionBy("new_partition").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = placed.groupBy("new_partition", "_block").agg(F.count(F.lit(1)).alias("_n")).select(
+        "new_partition", "_block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift"))
+    place = F.row_number().over(Window.partitionBy("new_partition", "_block").orderBy("first_seq"))
+    return placed.withColumn("_place", place).join(shifts, ["new_partition", "_block"]).select(
+        *RECORD_KEY, "new_key", "value", "new_partition", (F.col("_shift") + F.col("_place") - 1).alias("new_offset"))

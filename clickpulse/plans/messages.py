@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from clickpulse import schemas
-from clickpulse.operators import decode, export, lag, topic, windows
+from clickpulse.operators import decode, export, lag, profile, topic, windows
 from clickpulse.session import checkpoint_root, new_work_dir
-from clickpulse.sinks.files import write_lines
+from clickpulse.sinks.files import write_lines, write_table
 from clickpulse.sinks.streams import read_output
 from clickpulse.sources.tables import click_messages, offset_commits
 
@@ -133,6 +133,32 @@ def consumer_lag_history(spark: SparkSession, folder: str) -> DataFrame:
     return lag.consumer_lag_history(offset_commits(spark, folder), click_messages(spark, folder))
 
 
+def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that well-formed click payloads carry, with their types, to see
+    new or changed ones before they break the count."""
+    reasons = decode.click_reasons(click_messages(spark, folder))
+    well_formed = F.col("reason").isNull() | ~F.col("reason").isin("null_payload", "malformed")
+    return profile.field_profile(reasons.where(well_formed))
+
+
+def rekeyed_topic(spark: SparkSession, folder: str, partitions: int = 16, topic_path: str | None = None,
+                  refused_path: str | None = None) -> DataFrame:
+    """Rewrite the topic so that every record is keyed and placed by its article.
+
+    The new topic is a folder per partition below ``topic_path``, its records in
+    order of their offsets; undecodable records go to ``refused_path`` with their reason.
+    """
+    topic_path = topic_path or new_work_dir(spark, "rekeyed-topic")
+    records = decode.classify_clicks(topic.distinct_records(click_messages(spark, folder), ("value",)))
+    write_table(decode.rejected(records).select(*topic.RECORD_KEY, "value", "reason"),
+                refused_path or new_work_dir(spark, "not-rekeyed"))
+    placed = topic.rekeyed(decode.accepted_clicks(records), partitions)
+    (placed.repartitionByRange("new_partition", "new_offset").sortWithinPartitions("new_partition", "new_offset")
+     .write.partitionBy("new_partition").parquet(topic_path))
+    return spark.read.parquet(topic_path).select(
+        *topic.RECORD_KEY, "new_key", "value", "new_partition", "new_offset")
+
+
 def offset_rewinds(spark: SparkSession, folder: str) -> DataFrame:
     """Commits that moved a consumer group backwards in a partition."""
     return topic.offset_rewinds(offset_commits(spark, folder))

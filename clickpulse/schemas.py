@@ -66,6 +66,20 @@ OFFSET_COMMITS = _struct(
     ("leader_epoch", IntegerType()),
 )
 
+PRODUCER_SENDS = _struct(
+    ("send_id", LongType()),
+    ("click_no", LongType()),
+    ("producer", StringType()),
+    ("topic", StringType()),
+    ("sent_at", TimestampType()),
+    ("acked_at", TimestampType()),
+    ("kafka_partition", IntegerType()),
+    ("kafka_offset", LongType()),
+    ("error", StringType()),
+    ("msg_key", StringType()),
+    ("value", BinaryType()),
+)
+
 DEMO_RUNS = _struct(
     ("run_id", LongType()),
     ("n_events", LongType()),
@@ -93,5 +107,6 @@ TABLES = {
     "count_messages": COUNT_MESSAGES,
     "offset_commits": OFFSET_COMMITS,
     "demo_runs": DEMO_RUNS,
+    "producer_sends": PRODUCER_SENDS,
     "job_log_lines": JOB_LOG_LINES,
 }

@@ -37,6 +37,10 @@ def offset_commits(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "offset_commits")
 
 
+def producer_sends(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "producer_sends")
+
+
 def demo_runs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "demo_runs")
 

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["click_events", "click_messages", "count_messages", "offset_commits",
-          "demo_runs", "job_log_lines"]
+          "demo_runs", "job_log_lines", "producer_sends"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

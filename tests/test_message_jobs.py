@@ -116,3 +116,43 @@ def test_retry_inflated_counts_match_plain_python(spark, request, which):
                 for (a, w), c in counted.items() if c > distinct[(a, w)]}
     got = set(rows_of_spark(messages.retry_inflated_counts(spark, folder)))
     assert got == expected
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_rekeyed_topic_keeps_the_order_of_each_article(spark, request, which, monkeypatch):
+    folder = request.getfixturevalue(which)
+    monkeypatch.setattr("clickpulse.operators.topic._ARRIVALS", 100)
+    first = {tuple(r[:3]): r[3:] for r in decoded_view(folder).sql(
+        "SELECT topic, kafka_partition, kafka_offset, ingest_seq, articleId FROM (SELECT * FROM decoded QUALIFY row_number() OVER ("
+        "PARTITION BY topic, kafka_partition, kafka_offset ORDER BY ingest_seq) = 1) WHERE reason IS NULL").fetchall()}
+    rows = messages.rekeyed_topic(spark, folder, partitions=3).collect()
+    assert {tuple(r)[:3]: r["new_key"] for r in rows} == {k: article for k, (_, article) in first.items()} and len(rows) == len(first)
+    for part in range(3):
+        mine = sorted((r for r in rows if r["new_partition"] == part), key=lambda r: r["new_offset"])
+        assert [r["new_offset"] for r in mine] == list(range(len(mine)))
+        order = [first[tuple(r)[:3]][0] for r in mine]
+        assert order == sorted(order)
+    assert len({(r["new_key"], r["new_partition"]) for r in rows}) == len({r["new_key"] for r in rows})
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_payload_field_profile(spark, request, which):
+    folder = request.getfixturevalue(which)
+    expected = {}
+    for seq, value in duck(folder).sql("SELECT ingest_seq, value FROM click_messages").fetchall():
+        if brute.classify_click(value)[0] in ("null_payload", "malformed"):
+            continue
+
+        def walk(above, fields, seq=seq):
+            for name, v in fields.items():
+                path = above + "/" + name.replace("~", "~0").replace("/", "~1")
+                kind = {"str": "string", "bool": "boolean", "NoneType": "null", "dict": "object", "list": "array"}.get(
+                    type(v).__name__, "number")
+                n, a, b = expected.get((path, kind), (0, seq, seq))
+                expected[path, kind] = (n + 1, min(a, seq), max(b, seq))
+                if kind == "object":
+                    walk(path, v)
+
+        walk("", brute._first_object(value))
+    rows = messages.payload_field_profile(spark, folder).collect()
+    assert {(r["path"], r["type"]): tuple(r)[2:] for r in rows} == expected and len(rows) == len(expected)
