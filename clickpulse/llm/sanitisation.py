@@ -7,6 +7,10 @@ from how often they share a document: the pointwise mutual information of t and
 c over the information content of c is 1 when t occurs only with c and 0 when
 they are independent. Terms above a threshold are generalised to their kind,
 those above a higher one are removed.
+
+Most entities occur too rarely to learn anything about them alone. Each also
+counts as a member of broader ones: its mail domain, network, card issuer or
+dialling code, its kind, and any person at all.
 """
 
 from __future__ import annotations
@@ -27,6 +31,8 @@ KINDS = ("email", "ip", "card", "phone", "term")
 GENERALISE, REMOVE = 0.8, 0.95
 #: A term and an entity must meet in this many different documents; copies of one text count as one.
 LEAST_DOCUMENTS = 3
+#: Beyond that, chance must not explain more than this many terms of the whole corpus.
+BY_CHANCE = 0.1
 #: Words of a passage by which copies are told from different texts.
 PASSAGE = 3
 #: Languages whose function words are known; those name nobody.
@@ -73,6 +79,20 @@ def personal_spans(text: str) -> list[tuple[str, int, int]]:
     return spans
 
 
+def entities_of(text: str, spans: list[tuple[str, int, int]]) -> list[str]:
+    """The entities behind ``spans``, each with the broader ones it belongs to."""
+    found = set()
+    for kind, start, end in spans:
+        if kind in ("email", "ip"):
+            value = text[start:end].lower()
+            broader = value[value.index("@"):] if kind == "email" else value.split(".")[0].lstrip("0") + "."
+        else:
+            value = _NOT_DIGITS.sub("", text[start:end])
+            broader = f"{value[:4]}..."
+        found |= {f"{kind}:{value}", f"{kind}:{broader}", kind, "person"}
+    return sorted(found)
+
+
 def term_of(word: str) -> str:
     """A word as it is counted: lower case, without punctuation at its edges."""
     return word.strip(_EDGES).lower()
@@ -90,8 +110,7 @@ def find_personal(docs: DataFrame) -> DataFrame:
             for text in batch.column("text").to_pylist():
                 found = personal_spans(text or "")
                 spans.append([{"kind": k, "start": a, "end": b} for k, a, b in found])
-                values.append(sorted({f"{k}:{text[a:b].lower() if k in ('email', 'ip') else _NOT_DIGITS.sub('', text[a:b])}"
-                                      for k, a, b in found}))
+                values.append(entities_of(text, found))
                 texts.append(text if found else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(spans, _SPAN_TYPE), pa.array(values, pa.list_(pa.string())),
@@ -122,6 +141,11 @@ def term_counts(docs: DataFrame, most: int = 200_000) -> DataFrame:
     return docs.select("text").mapInArrow(run, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_docs"))
 
 
+def text_key() -> Column:
+    """A 128-bit digest that stands for a text in joins."""
+    return F.md5(F.col("text").cast("binary"))
+
+
 def terms_beside(texts: DataFrame) -> DataFrame:
     """``text_key, term, starts, ends``: the terms of texts outside their ``spans``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,12 +167,12 @@ def terms_beside(texts: DataFrame) -> DataFrame:
                     ends.append(end)
                 rows += [(key, term, *found) for term, found in seen.items()]
             columns = zip(*rows) if rows else [[]] * 4
-            kinds = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            kinds = [pa.string(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["text_key", "term", "starts", "ends"])
 
     return texts.select("text_key", "text", "spans").mapInArrow(
-        run, "text_key long, term string, starts array<int>, ends array<int>")
+        run, "text_key string, term string, starts array<int>, ends array<int>")
 
 
 def with_share(holders: DataFrame, texts: DataFrame) -> DataFrame:
@@ -178,7 +202,7 @@ def with_share(holders: DataFrame, texts: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``text_key, terms``: the spans of terms that disclose an entity of the same text, with ``disclosure``."""
     rows = docs.count()
-    texts = found.where("text is not null").withColumn("text_key", F.xxhash64("text"))
+    texts = found.where("text is not null").withColumn("text_key", text_key())
     copies = texts.groupBy("text_key").agg(F.count("*").alias("copies"))
     # One row per different text: copies count as documents, but are read once.
     single = texts.dropDuplicates(["text_key"]).join(copies, "text_key")
@@ -192,9 +216,12 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     pairs = beside.where(~F.col("term").isin(function_words)).join(holders, "text_key").groupBy("value", "term").agg(
         F.round(F.sum("share"), 6).alias("different"), F.sum("copies").alias("n_both"),
         F.first("n_value").alias("n_value")).where(F.col("different") >= LEAST_DOCUMENTS)
+    terms = stored(term_counts(docs), "term-counts")
     shared_information = F.log2(F.col("n_both") * F.lit(float(rows)) / (F.col("n_value") * F.col("n_docs")))
+    # An unrelated term meets the entity in so many different documents about this often among all terms.
+    by_chance = F.lit(float(terms.count())) * F.pow(F.col("n_value") / F.lit(float(rows)), F.col("different"))
     disclosing = stored(
-        pairs.join(term_counts(docs), "term")
+        pairs.where(by_chance <= BY_CHANCE).join(terms, "term")
         .withColumn("disclosure", shared_information / F.log2(F.lit(float(rows)) / F.col("n_value")))
         .where(F.col("disclosure") >= GENERALISE).select("value", "term", "disclosure"), "disclosing")
     strongest = beside.join(holders.select("text_key", "value"), "text_key").join(disclosing, ["value", "term"]).groupBy(
@@ -215,7 +242,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     terms = revealing_terms(docs, found)
     none = F.array().cast("array<struct<start: int, end: int, disclosure: double>>")
     # Only texts with personal data are joined; the others would all share one null key.
-    holding = found.where("text is not null").withColumn("text_key", F.xxhash64("text")).join(terms, "text_key", "left")
+    holding = found.where("text is not null").withColumn("text_key", text_key()).join(terms, "text_key", "left")
     return holding.select("doc_id", "spans", F.coalesce("terms", none).alias("terms"), "text").union(
         found.where("text is null").select("doc_id", "spans", none, "text"))
 
@@ -243,9 +270,9 @@ def sanitised(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column("_key"), pa.array([_cleaned(*row) for row in rows], pa.string())], ["_key", "_clean"])
 
-    found = find_disclosures(docs).where("text is not null").withColumn("_key", F.xxhash64("text"))
-    clean = found.dropDuplicates(["_key"]).select("_key", "text", "spans", "terms").mapInArrow(run, "_key long, _clean string")
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    found = find_disclosures(docs).where("text is not null").withColumn("_key", text_key())
+    clean = found.dropDuplicates(["_key"]).select("_key", "text", "spans", "terms").mapInArrow(run, "_key string, _clean string")
+    keyed = docs.withColumn("_text_key", text_key())
     return keyed.join(clean, keyed["_text_key"] == clean["_key"], "left").select(
         *[F.coalesce("_clean", keyed["text"]).alias("text") if c == "text" else keyed[c] for c in docs.columns])
 

@@ -175,7 +175,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED
     """
     known = labels.where("toxic in (0, 1)").where(part_of() != 0).select(
         "doc_id", F.col("toxic").cast("int").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(labelled)
-    texts = stored(docs.select("doc_id", "text").join(known, "doc_id"), "toxic-labels")
+    # The labels are bounded by their limit, so they go to the texts and not the other way round.
+    texts = stored(docs.select("doc_id", "text").join(F.broadcast(known), "doc_id"), "toxic-labels")
     lexicon = learn_lexicon(texts.where(part_of() != 4))
     # The score is fitted on texts that the lexicon was not learned from.
     fitting = stored(with_evidence(texts.where(part_of() == 4), lexicon, exceptions, ("label",)), "evidence")

@@ -1,6 +1,8 @@
 import hashlib
+import math
 import random
 import re
+from collections import Counter
 
 from clickpulse.llm import sanitisation
 from clickpulse.llm.common import documents
@@ -83,3 +85,45 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCUMENTS)
     assert sanitisation.find_disclosures(empty).count() == 0
     assert sanitisation.sanitised(empty).count() == 0
+
+
+def disclosures_by_hand(texts):
+    """Per text, the terms that disclose one of its entities and how much, where no passage is in two texts."""
+    spans = [spans_by_hand(t) for t in texts]
+    entities = [set(sanitisation.entities_of(t, s)) for t, s in zip(texts, spans)]
+    words = [{sanitisation.term_of(w) for w in t.split()} for t in texts]
+    n_docs = Counter(w for some in words for w in some)
+    free = []
+    for text, found in zip(texts, spans):
+        for _, start, end in found:
+            text = text[:start] + "\0" * (end - start) + text[end:]
+        free.append({sanitisation.term_of(w) for w in text.split() if "\0" not in w and len(sanitisation.term_of(w)) > 2})
+    out = [{} for _ in texts]
+    for entity in set().union(*entities):
+        holders = [k for k, some in enumerate(entities) if entity in some]
+        for term in set().union(*(free[k] for k in holders)):
+            both = [k for k in holders if term in free[k]]
+            by_chance = len(n_docs) * (len(holders) / len(texts)) ** len(both)
+            if len(both) < sanitisation.LEAST_DOCUMENTS or by_chance > sanitisation.BY_CHANCE:
+                continue
+            share = math.log(len(both) * len(texts) / (len(holders) * n_docs[term])) / math.log(len(texts) / len(holders))
+            if share >= sanitisation.GENERALISE:
+                for k in both:
+                    out[k][term] = max(share, out[k].get(term, 0))
+    return out
+
+
+def test_disclosure_equals_counting_by_hand(spark):
+    # Made-up people: each of a few addresses, networks and mail domains goes with words of its own, more or less.
+    rng = random.Random(11)
+    texts = made_up(900, seed=12, vocabulary=4000)
+    for k in range(0, 900, 6):
+        who = rng.randint(0, 5)
+        beside = f"project{who} site{who % 2} desk{rng.randint(0, 9)}"
+        texts[k] += f" {beside} p{rng.randint(0, 2)}@mail{who}.example.org {who}.1.2.{rng.randint(1, 9)}"
+        texts[k + 1] += f" project{who}" * (rng.random() < 0.04)
+    want = disclosures_by_hand(texts)
+    assert sum(map(bool, want)) > 100
+    for r in sanitisation.find_disclosures(frame(spark, texts)).collect():
+        got = {sanitisation.term_of(r["text"][t["start"]:t["end"]]): round(t["disclosure"], 9) for t in r["terms"]}
+        assert got == {term: round(share, 9) for term, share in want[r["doc_id"]].items()}
