@@ -29,7 +29,18 @@ SYMBOLS = "#*$%&|<>"
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "back to top", "click here", "cookie policy", "enable javascript",
     "log in", "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content",
-    "subscribe to our newsletter", "terms of service", "terms of use", "use cookies")
+    "subscribe to our newsletter", "terms of service", "terms of use", "use cookies",
+    # German
+    "alle rechte vorbehalten", "cookies akzeptieren", "datenschutzerklärung", "hier klicken", "jetzt anmelden", "mehr lesen",
+    "nach oben", "newsletter abonnieren", "nutzungsbedingungen", "verwendet cookies", "weiterlesen", "zum inhalt springen",
+    # French
+    "accepter les cookies", "aller au contenu", "cliquez ici", "conditions d'utilisation", "haut de page", "lire la suite",
+    "mentions légales", "politique de confidentialité", "s'abonner à la newsletter", "se connecter", "tous droits réservés",
+    "utilise des cookies",
+    # Spanish
+    "aceptar cookies", "aviso legal", "haga clic aquí", "iniciar sesión", "leer más", "política de privacidad",
+    "saltar al contenido", "suscríbete al boletín", "todos los derechos reservados", "términos de uso", "utiliza cookies",
+    "volver arriba")
 _BOILERPLATE = re.compile(r"\b(?:" + "|".join(map(re.escape, BOILERPLATE)) + r")\b", re.IGNORECASE)
 _SEPARATOR = re.compile(r"[|»›•·]|(?<=\s)[>/](?=\s)")
 _SHORT_LINE = 12

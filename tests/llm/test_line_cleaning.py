@@ -32,7 +32,8 @@ def test_counts_match_the_definitions(spark):
     ("Of%%% athe*** erntwh.%%% thntatwh&&& ndreea$$$ an%%%", "punctuation"),
     ("Home | News | Sport | Weather | About us", "navigation"), ("home > news > sport", "navigation"),
     ("We use cookies on this site.", "boilerplate"), ("the the the the end", "boilerplate"),
-    ("Long lines may well say click here, as long as they have a lot more to tell than that one phrase.", None)])
+    ("Diese Seite verwendet Cookies.", "boilerplate"), ("© 2020 – Tous droits réservés", "boilerplate"),
+    ("Leer más", "boilerplate"), ("Long lines may well say click here, as long as they have a lot more to tell than that one phrase.", None)])
 def test_line_rules(line, rule):
     assert line_cleaning.failed_rule(line) == rule
 
