@@ -167,21 +167,21 @@ def terms_beside(texts: DataFrame) -> DataFrame:
                     ends.append(end)
                 rows += [(key, term, *found) for term, found in seen.items()]
             columns = zip(*rows) if rows else [[]] * 4
-            kinds = [pa.string(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
+            kinds = [pa.int64(), pa.string(), pa.list_(pa.int32()), pa.list_(pa.int32())]
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)],
                                              ["text_key", "term", "starts", "ends"])
 
     return texts.select("text_key", "text", "spans").mapInArrow(
-        run, "text_key string, term string, starts array<int>, ends array<int>")
+        run, "text_key long, term string, starts array<int>, ends array<int>")
 
 
-def with_share(holders: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add ``share``: as what part of a document each text counts for its entity.
+def with_share(texts: DataFrame) -> DataFrame:
+    """``text_key, share``: as what part of a document each text counts.
 
-    A text is divided by the number of the entity's texts that have the same
-    passages, taken at the median of its passages. Copies and near copies so
-    count as one document together, while texts that share no more than a
-    signature or a phrase count in full.
+    A text is divided by the number of texts that have the same passages, taken
+    at the median of its passages. Copies and near copies so count as one
+    document together, while texts that share no more than a signature or a
+    phrase count in full.
     """
     def passages(words: Column) -> Column:
         return F.array_distinct(F.transform(
@@ -190,38 +190,52 @@ def with_share(holders: DataFrame, texts: DataFrame) -> DataFrame:
 
     # As the argument of a function, the words are split once per text and not once per passage.
     of_text = F.get(F.transform(F.array(F.split(F.lower(F.trim("text")), r"\s+")), passages), F.lit(0))
-    parts = stored(holders.select("text_key", "value").join(
-        texts.select("text_key", of_text.alias("passages")), "text_key").select(
-        "text_key", "value", F.explode("passages").alias("passage")), "passages")
-    common = parts.groupBy("value", "passage").agg(F.count("*").alias("n")).where("n > 1")
-    shares = parts.join(common, ["value", "passage"], "left").groupBy("text_key", "value").agg(
-        (1 / F.median(F.coalesce("n", F.lit(1)))).alias("share"))
-    return holders.join(shares, ["text_key", "value"])
+    held = stored(texts.select("text_key", of_text.alias("passages")), "passages")
+    parts = held.select("text_key", F.explode("passages").alias("passage"))
+    common = parts.groupBy("passage").agg(F.count("*").alias("n")).where("n > 1")
+    often = parts.join(common, "passage").groupBy("text_key").agg(F.sort_array(F.collect_list("n")).alias("often"))
+    # All other passages of the text are in one text; they come before the common ones.
+    alone = F.size("passages") - F.size("often")
+
+    def at(place: Column) -> Column:
+        return F.when(place < alone, 1).otherwise(F.get("often", place - alone))
+
+    middle = F.expr("(size(passages) - 1) div 2").cast("int"), F.expr("size(passages) div 2").cast("int")
+    return held.join(often, "text_key", "left").select(
+        "text_key", F.when(F.col("often").isNull(), 1.0).otherwise(2 / (at(middle[0]) + at(middle[1]))).alias("share"))
 
 
 def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """``text_key, terms``: the spans of terms that disclose an entity of the same text, with ``disclosure``."""
     rows = docs.count()
-    texts = found.where("text is not null").withColumn("text_key", text_key())
-    copies = texts.groupBy("text_key").agg(F.count("*").alias("copies"))
-    # One row per different text: copies count as documents, but are read once.
-    single = texts.dropDuplicates(["text_key"]).join(copies, "text_key")
-    values = stored(single.select("text_key", "copies", F.explode("values").alias("value")), "entities")
+    texts = found.where("text is not null").withColumn("digest", text_key())
+    copies = texts.groupBy("digest").agg(F.count("*").alias("copies"))
+    # One row per different text, by number: copies count as documents, but are read once.
+    single = stored(texts.dropDuplicates(["digest"]).join(copies, "digest").withColumn(
+        "text_key", F.monotonically_increasing_id()), "texts")
+    values = single.select("text_key", "copies", F.explode("values").alias("value"))
     shared = values.groupBy("value").agg(F.sum("copies").alias("n_value"), F.count("*").alias("n_texts")).where(
         F.col("n_texts") >= LEAST_DOCUMENTS).drop("n_texts")
-    holders = stored(values.join(shared, "value"), "holders")
-    holders = stored(with_share(holders, single.join(holders, "text_key", "left_semi")), "shares")
-    beside = stored(terms_beside(single.join(holders, "text_key", "left_semi")), "terms")
+    holders = stored(values.join(shared, "value").join(with_share(single), "text_key"), "holders")
+    terms = stored(term_counts(docs), "term-counts")
+
     function_words = {w for language in LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(language)}
-    pairs = beside.where(~F.col("term").isin(function_words)).join(holders, "text_key").groupBy("value", "term").agg(
+    all_beside = stored(terms_beside(single).where(~F.col("term").isin(function_words)), "beside")
+    # A term that is much more frequent elsewhere cannot reach the threshold with the rarest entity, nor with any other.
+    most = (max(rows, LEAST_DOCUMENTS) / LEAST_DOCUMENTS) ** (1 - GENERALISE) * 1.001
+    possible = all_beside.select("text_key", "term").join(single.select("text_key", "copies"), "text_key").groupBy("term").agg(
+        F.count("*").alias("n_texts"), F.sum("copies").alias("n_here")).where(F.col("n_texts") >= LEAST_DOCUMENTS).join(
+        terms, "term").where(F.col("n_docs") <= F.col("n_here") * F.lit(most)).select("term", "n_docs")
+    beside = stored(all_beside.join(possible, "term"), "terms")
+
+    pairs = beside.select("text_key", "term", "n_docs").join(holders, "text_key").groupBy("value", "term").agg(
         F.round(F.sum("share"), 6).alias("different"), F.sum("copies").alias("n_both"),
-        F.first("n_value").alias("n_value")).where(F.col("different") >= LEAST_DOCUMENTS)
-    terms = stored(term_counts(docs), "term-counts")
+        F.first("n_value").alias("n_value"), F.first("n_docs").alias("n_docs")).where(F.col("different") >= LEAST_DOCUMENTS)
     shared_information = F.log2(F.col("n_both") * F.lit(float(rows)) / (F.col("n_value") * F.col("n_docs")))
     # An unrelated term meets the entity in so many different documents about this often among all terms.
     by_chance = F.lit(float(terms.count())) * F.pow(F.col("n_value") / F.lit(float(rows)), F.col("different"))
     disclosing = stored(
-        pairs.where(by_chance <= BY_CHANCE).join(terms, "term")
+        pairs.where(by_chance <= BY_CHANCE)
         .withColumn("disclosure", shared_information / F.log2(F.lit(float(rows)) / F.col("n_value")))
         .where(F.col("disclosure") >= GENERALISE).select("value", "term", "disclosure"), "disclosing")
     strongest = beside.join(holders.select("text_key", "value"), "text_key").join(disclosing, ["value", "term"]).groupBy(
@@ -229,7 +243,8 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
                                 F.first("ends").alias("ends"))
     spans = strongest.select("text_key", "disclosure", F.explode(F.arrays_zip("starts", "ends")).alias("at"))
     return spans.groupBy("text_key").agg(F.sort_array(F.collect_list(F.struct(
-        F.col("at.starts").alias("start"), F.col("at.ends").alias("end"), "disclosure"))).alias("terms"))
+        F.col("at.starts").alias("start"), F.col("at.ends").alias("end"), "disclosure"))).alias("terms")).join(
+        single.select("text_key", "digest"), "text_key").select(F.col("digest").alias("text_key"), "terms")
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
