@@ -33,6 +33,8 @@ GENERALISE, REMOVE = 0.8, 0.95
 LEAST_DOCUMENTS = 3
 #: Beyond that, chance must not explain more than this many terms of the whole corpus.
 BY_CHANCE = 0.1
+#: Tasks over which the texts of one entity are spread; the broadest entity has all of them.
+SPREAD = 32
 #: Words of a passage by which copies are told from different texts.
 PASSAGE = 3
 #: Languages whose function words are known; those name nobody.
@@ -175,6 +177,13 @@ def terms_beside(texts: DataFrame) -> DataFrame:
         run, "text_key long, term string, starts array<int>, ends array<int>")
 
 
+def _joined(texts: DataFrame, facts: DataFrame, key: list[str]) -> DataFrame:
+    """Join ``texts`` (by ``text_key``) with the few ``facts`` about each ``key``, however many texts a key has."""
+    parts = F.sequence(F.lit(0), F.lit(SPREAD - 1))
+    return texts.withColumn("_part", F.pmod(F.xxhash64("text_key"), F.lit(SPREAD)).cast("int")).join(
+        facts.withColumn("_part", F.explode(parts)), [*key, "_part"]).drop("_part")
+
+
 def with_share(texts: DataFrame) -> DataFrame:
     """``text_key, share``: as what part of a document each text counts.
 
@@ -216,7 +225,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     values = single.select("text_key", "copies", F.explode("values").alias("value"))
     shared = values.groupBy("value").agg(F.sum("copies").alias("n_value"), F.count("*").alias("n_texts")).where(
         F.col("n_texts") >= LEAST_DOCUMENTS).drop("n_texts")
-    holders = stored(values.join(shared, "value").join(with_share(single), "text_key"), "holders")
+    holders = stored(_joined(values, shared, ["value"]).join(with_share(single), "text_key"), "holders")
     terms = stored(term_counts(docs), "term-counts")
 
     function_words = {w for language in LANGUAGES for w in StopWordsRemover.loadDefaultStopWords(language)}
@@ -238,7 +247,7 @@ def revealing_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         pairs.where(by_chance <= BY_CHANCE)
         .withColumn("disclosure", shared_information / F.log2(F.lit(float(rows)) / F.col("n_value")))
         .where(F.col("disclosure") >= GENERALISE).select("value", "term", "disclosure"), "disclosing")
-    strongest = beside.join(holders.select("text_key", "value"), "text_key").join(disclosing, ["value", "term"]).groupBy(
+    strongest = _joined(beside.join(holders.select("text_key", "value"), "text_key"), disclosing, ["value", "term"]).groupBy(
         "text_key", "term").agg(F.max("disclosure").alias("disclosure"), F.first("starts").alias("starts"),
                                 F.first("ends").alias("ends"))
     spans = strongest.select("text_key", "disclosure", F.explode(F.arrays_zip("starts", "ends")).alias("at"))
