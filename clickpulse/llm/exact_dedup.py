@@ -1,10 +1,13 @@
 """Exact deduplication of incoming documents against immutable snapshots.
 
-A snapshot keeps one row per distinct text and a static binary fuse filter of
-their digests: about nine bits per text, built once, never changed. The
-distinct texts of a new batch are screened by the filters. Only those that
+A snapshot's index keeps one row per distinct text and static binary fuse
+filters of their digests: about nine bits per text, built once, never changed.
+The distinct texts of a new batch are screened by the filters. Only those that
 may be known are joined with the snapshot's exact buckets, where their bytes
 are compared; copies within the batch are grouped on their own.
+
+An index outlives the run that wrote it: :func:`index_snapshot` is run once per
+snapshot, :func:`new_documents` for each batch that comes after it.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.common import any_columns, documents, groups_of, one_row_each, small_batches, stored, text_bytes, with_text_key
+from clickpulse.session import new_work_dir
 
 #: Digests per filter: about 280 kB each.
 PER_FILTER = 250_000
@@ -133,6 +137,34 @@ def maybe_known(texts: DataFrame, filters: DataFrame, buckets: int) -> DataFrame
     return _keyed(texts, buckets).groupBy("bucket").cogroup(filters.groupBy("bucket")).applyInPandas(screen, "key long")
 
 
+def write_index(texts: DataFrame, path: str, per_filter: int = PER_FILTER) -> None:
+    """Keep the distinct ``texts`` of a snapshot and their filters at ``path``, a new folder."""
+    texts.write.parquet(f"{path}/texts")
+    texts = indexed_texts(texts.sparkSession, path)
+    buckets = groups_of(texts.count(), per_filter)
+    snapshot_filters(texts, buckets).withColumn("buckets", F.lit(buckets)).write.parquet(f"{path}/filters")
+
+
+def indexed_texts(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema("text_sha256 string, keep_id long, copies long").parquet(f"{path}/texts")
+
+
+def known_texts(batch: DataFrame, path: str, docs: DataFrame) -> DataFrame:
+    """Those distinct texts of ``batch`` that the snapshot indexed at ``path`` has: ``text_sha256, known_id``.
+
+    ``docs`` holds the documents of both, whose bytes are compared.
+    """
+    spark = batch.sparkSession
+    filters = spark.read.schema("bucket long, seed int, segment int, segments int, cells binary, buckets int").parquet(f"{path}/filters")
+    first = filters.select("buckets").first()
+    passed = maybe_known(batch, filters.drop("buckets"), first["buckets"] if first else 1)
+    old, new = indexed_texts(spark, path).alias("old"), batch.withColumn("key", F.xxhash64("text_sha256")).alias("new")
+    pairs = stored(
+        new.join(passed.distinct(), "key").join(old, F.col("new.text_sha256") == F.col("old.text_sha256"))
+        .select("new.text_sha256", F.col("new.keep_id").alias("new_id"), F.col("old.keep_id").alias("known_id")), "pairs")
+    return pairs.join(_equal_bytes(docs, pairs), "text_sha256", "left_semi").select("text_sha256", "known_id")
+
+
 def find_copies(docs: DataFrame, per_filter: int = PER_FILTER, carry: tuple[str, ...] = ()) -> DataFrame:
     """Copies among ``docs``: ``doc_id, keep_id, group_size, kept, text_sha256`` for every row.
 
@@ -145,16 +177,11 @@ def find_copies(docs: DataFrame, per_filter: int = PER_FILTER, carry: tuple[str,
     digests = stored(text_digests(docs, ["doc_id", *carry]), "digests")
     middle = (digests.approxQuantile("doc_id", [0.5], 0.01) or [0])[0]
     recent = F.coalesce(F.col("doc_id") > middle, F.lit(False))
-    snapshot = stored(distinct_texts(digests.where(recent)), "snapshot")
+    index = new_work_dir(docs.sparkSession, "snapshot")
+    write_index(distinct_texts(digests.where(recent)), index, per_filter)
+    snapshot = indexed_texts(docs.sparkSession, index)
     batch = stored(distinct_texts(digests.where(~recent)), "batch")
-    buckets = groups_of(snapshot.count(), per_filter)
-    passed = maybe_known(batch, snapshot_filters(snapshot, buckets), buckets)
-
-    old, new = snapshot.alias("old"), batch.withColumn("key", F.xxhash64("text_sha256")).alias("new")
-    pairs = stored(
-        new.join(passed.distinct(), "key").join(old, F.col("new.text_sha256") == F.col("old.text_sha256"))
-        .select("new.text_sha256", F.col("new.keep_id").alias("new_id"), F.col("old.keep_id").alias("known_id")), "pairs")
-    known = pairs.join(_equal_bytes(docs, pairs), "text_sha256", "left_semi")
+    known = known_texts(batch, index, docs)
 
     sides = snapshot.select("text_sha256", "keep_id", "copies", F.lit(True).alias("recent")).union(
         batch.join(known, "text_sha256", "left").select(
@@ -190,6 +217,29 @@ def without_copies(docs: DataFrame) -> DataFrame:
         F.max("doc_id").alias("doc_id"), F.min("_text_key").alias("_text_key")))
 
 
+def index_snapshot(docs: DataFrame, path: str, per_filter: int = PER_FILTER) -> None:
+    """Index the texts of ``docs``, a snapshot that will not change, at ``path``, a new folder."""
+    write_index(distinct_texts(text_digests(docs, ["doc_id"])), path, per_filter)
+
+
+@any_columns
+def new_documents(docs: DataFrame, snapshots: dict[str, DataFrame]) -> DataFrame:
+    """One row of ``docs`` for each text that none of the ``snapshots`` has, columns unchanged.
+
+    ``snapshots`` gives the documents of each indexed snapshot by the path of
+    its index. Only those whose digests a batch shares are compared. Of equal
+    texts in the batch the row with the largest id stays.
+    """
+    rows = stored(text_digests(with_text_key(docs), ["doc_id", "_text_key"]), "digests")
+    left = distinct_texts(rows)
+    for path, snapshot in snapshots.items():
+        left = stored(left, "batch")
+        both = docs.select("doc_id", "text").union(snapshot.select("doc_id", "text"))
+        left = left.join(known_texts(left, path, both), "text_sha256", "left_anti")
+    chosen = rows.groupBy("text_sha256").agg(F.max(F.struct("doc_id", "_text_key")).alias("row"))
+    return one_row_each(docs, chosen.join(left, "text_sha256", "left_semi").select("row.*"))
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, the copy that stays and the size of its group of equal texts."""
     return find_copies(documents(spark, folder))
