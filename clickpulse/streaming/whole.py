@@ -77,8 +77,9 @@ class ClickJob:
                 f"{self.work}/log/{folder}")
             decode.rejected(rows).drop("articleId", "action", "eventTime").write.mode("overwrite").parquet(
                 f"{self.work}/rejected/{folder}")
-            new = clicks.where(~is_late).groupBy("articleId", window_start("eventTime", self.size_ms).alias("windowStart")).agg(
-                F.count(F.lit(1)).alias("count"))
+            # Each click adds one to its window, so that new clicks and open windows are added up in a single shuffle.
+            new = clicks.where(~is_late).select(
+                "articleId", window_start("eventTime", self.size_ms).alias("windowStart"), F.lit(1).cast("long").alias("count"))
             counts = table.read(state.get("open", []), _OPEN).union(new).groupBy("articleId", "windowStart").agg(
                 F.sum("count").alias("count"))
             positions = self._advanced(rows.withColumn("late", is_late), positions)

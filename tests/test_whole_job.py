@@ -65,3 +65,25 @@ def test_slowest_partition_holds_windows_open(spark):
         for number, rows in enumerate(parts):
             ClickJob(work, by_partition=by_partition)(spark.createDataFrame(rows, schema), number)
         assert rows_of(read_count_lines(spark, f"{work}/counts").select("articleId", "count", "windowStart")) == want
+
+
+def test_new_clicks_join_open_windows_in_one_shuffle(spark):
+    plans = []
+
+    class Watched(ClickJob):
+        def _close(self, table, counts, *rest):
+            plans.append(counts._jdf.queryExecution().executedPlan().toString())
+            return super()._close(table, counts, *rest)
+
+    # Clicks made up for this test: one record read twice, one without a value and one without an article.
+    def click(k, article, time):
+        return (k, "t", 0, k, None, f'{{"articleId":{article},"eventTime":{time}}}'.encode(), None)
+
+    first = [click(0, '"a"', 1_000), click(0, '"a"', 1_000), (1, "t", 0, 1, None, None, None), click(2, "null", 1_000)]
+    schema = "ingest_seq long, topic string, kafka_partition int, kafka_offset long, msg_key string, value binary, broker_time timestamp"
+    work = new_work_dir(spark, "whole-job")
+    for number, rows in enumerate((first, [click(3, '"a"', 2_000), click(4, '"b"', 6_000)], [])):
+        Watched(work)(spark.createDataFrame(rows, schema), number)
+    assert rows_of(read_count_lines(spark, f"{work}/counts").select("articleId", "count", "windowStart")) == [("a", 3, 0)]
+    assert rows_of(job_totals(spark, work)) == [("t", 0, 5, 6, 4, 2)]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 1, 1]
