@@ -116,11 +116,15 @@ def records_before_commits(records: DataFrame, commits: DataFrame, group: str) -
 
 def retry_duplicates(records: DataFrame) -> DataFrame:
     """Payloads written more than once at different offsets of a partition
-    under the same key (null keys form a key of their own)."""
+    under the same key (null keys form a key of their own).
+
+    Several topics may hold a payload at the same offset, which then counts once.
+    """
     return (
         records.where(F.col("value").isNotNull())
+        .select("kafka_partition", "msg_key", "value", "kafka_offset").distinct()
         .groupBy("kafka_partition", "msg_key", "value")
-        .agg(F.countDistinct("kafka_offset").alias("offsets"),
+        .agg(F.count(F.lit(1)).alias("offsets"),
              F.min("kafka_offset").alias("first_offset"))
         .where(F.col("offsets") >= 2)
     )

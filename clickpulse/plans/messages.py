@@ -119,7 +119,7 @@ def partition_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def producer_retry_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Payloads a producer wrote more than once at different offsets."""
-    return topic.retry_duplicates(topic.distinct_records(click_messages(spark, folder)))
+    return topic.retry_duplicates(topic.distinct_records(click_messages(spark, folder), ("msg_key", "value")))
 
 
 def consumer_lag(spark: SparkSession, folder: str) -> DataFrame:

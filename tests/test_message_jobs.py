@@ -3,6 +3,7 @@ import functools
 import pandas as pd
 import pytest
 
+from clickpulse import schemas
 from clickpulse.plans import messages, result_sql
 from tests import brute
 from tests.oracle import assert_same_rows, duck, rows_of_spark
@@ -156,3 +157,18 @@ def test_payload_field_profile(spark, request, which):
         walk("", brute._first_object(value))
     rows = messages.payload_field_profile(spark, folder).collect()
     assert {(r["path"], r["type"]): tuple(r)[2:] for r in rows} == expected and len(rows) == len(expected)
+
+
+def test_retry_duplicates_shuffle_only_what_they_compare(spark, tmp_path):
+    # Records made up for this test: (topic, offset, key, value), each in partition 0.
+    records = [("t", 0, "k", b"x"), ("t", 0, "k", b"y"),  # archived twice: the first copy counts
+               ("t", 1, "k", b"x"), ("u", 1, "k", b"x"),  # the same offset in two topics
+               ("t", 2, None, b"x"), ("t", 3, None, b"x"), ("t", 4, "", b"x"), ("t", 5, "k", b"y"),
+               ("t", 6, None, None), ("t", 7, None, None), ("t", 8, "e", b""), ("t", 9, "e", b""), ("u", 10, "e", b"")]
+    rows = [(seq, topic, 0, offset, key, value, None) for seq, (topic, offset, key, value) in enumerate(records)]
+    spark.createDataFrame(rows, schemas.CLICK_MESSAGES).write.parquet(f"{tmp_path}/click_messages.parquet")
+    found = messages.producer_retry_duplicates(spark, str(tmp_path))
+    assert sorted(((r["msg_key"], bytes(r["value"]), r["offsets"], r["first_offset"]) for r in found.collect()), key=repr) == sorted(
+        [("k", b"x", 2, 0), (None, b"x", 2, 2), ("e", b"", 3, 8)], key=repr)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "broker_time" not in plan and "merge_min(kafka_offset" not in plan
