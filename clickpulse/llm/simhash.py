op10: send only the fingerprint variants that decide where they meet

Symptom: grouping near copies shuffled twice as much as it read, and that grew with the number of documents.
Evidence: over 0.51 GB of documents 1004 of 1023 MB were the variants of the fingerprints: about 560 for each, every one shuffled to the place where equal ones meet.
Fix: variants now meet by one half of their bits. Flips in the other half don't change that place, so they are made after the shuffle and 66 variants of a fingerprint travel. A bucket works through at most about as many variants at a time as before, also when many fingerprints share a half.
Effect: at 0.6 GB of input CPU 475 -> 350 s, shuffle 1.49 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 135 -> 94 MB; at 6 GB of input CPU 2558 -> 2164 s, shuffle 19.26 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 6.32 -> 6.32 GB, longest task 63 -> 36 s, peak JVM execution memory of a task 303 -> 151 MB; with hot keys, at 0.6 GB of input CPU 325 -> 380 s, shuffle 1.17 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 135 -> 81 MB.

@@ -5,7 +5,9 @@ its variants within half the radius, and equal variants are brought together
 by a shuffle. For an odd radius one side must go one bit further. Two
 fingerprints an odd distance apart differ in the parity of their bits, so it is
 enough that those of odd parity do; and of the differing bits more than half
-lie in the same 32, so it is enough to flip bits of one half together.
+lie in the same 32, so it is enough to flip bits of one half together. The
+shuffle goes by the other half, which these flips leave as it is, so they are
+made after it.
 """
 
 from __future__ import annotations
@@ -64,64 +66,111 @@ def fingerprints(docs: DataFrame, shingle: int = SHINGLE, carry: tuple[str, ...]
     return docs.select(*kept, text_bytes()).mapInArrow(run, ", ".join([*(f"{c} {kinds[c]}" for c in kept), "fingerprint long"]))
 
 
-def flips(radius: int) -> tuple[np.ndarray, int]:
-    """Bit masks to flip, nearest first, and how many of them every fingerprint uses."""
-    def masks(bits: range, n: int) -> list[int]:
-        return [sum(1 << b for b in chosen) for chosen in combinations(bits, n)]
+def flips(bits: range, n: int) -> np.ndarray:
+    """Bit masks that flip ``n`` of ``bits``."""
+    return np.array([sum(1 << b for b in chosen) for chosen in combinations(bits, n)], dtype=np.uint64)
 
-    near = [m for n in range(radius // 2 + 1) for m in masks(range(64), n)]
-    far = [m for half in (range(32), range(32, 64)) for m in masks(half, radius // 2 + 1)] if radius % 2 else []
-    return np.array(near + far, dtype=np.uint64), len(near)
 
+def steps(radius: int) -> list[tuple[np.uint64, np.ndarray, np.ndarray, np.ndarray]]:
+    """How variants come about: the half by which they meet, flips in it, and flips in the other half that
+    follow, those for every fingerprint and those for fingerprints of odd parity only.
 
-def near_links(prints: DataFrame, radius: int = RADIUS, per_bucket: int = 2_000_000) -> DataFrame:
-    """Links ``a, b`` that connect all fingerprints within ``radius`` bits, directly or over others.
+    For an even radius all pairs meet by one half, for an odd one some only by the other.
+    """
+    near, low, high = radius // 2, range(32), range(32, 64)
+    return [
+        (np.bitwise_or.reduce(flips(half, 1)), flips(half, n), np.concatenate([flips(other, k) for k in range(near - n + 1)]),
+         flips(other, near + 1) if radius % 2 and n == 0 else np.zeros(0, np.uint64))
+        for half, other in ((low, high), (high, low))[:1 + radius % 2] for n in range(near + 1)]
+
+
+def _part(variants: np.ndarray, parts: int) -> np.ndarray:
+    """An evenly spread number below ``parts`` for every variant."""
+    return ((variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
 
-    ``prints`` holds distinct longs in ``fingerprint``. Variants travel packed
-    by bucket, eight bytes each, in no more rows than there are variants. Those
-    that meet are linked to the nearest of them only, so a dense group of k
-    fingerprints adds k - 1 links, not all its pairs.
+
+def sent_variants(prints: DataFrame, radius: int = RADIUS, per_bucket: int = 2_000_000) -> DataFrame:
+    """``bucket, variants, flips``: the variants that must travel to meet, packed by bucket, eight bytes each.
+
+    Equal variants are equal in each half, and the bucket depends on one half
+    only. So the flips in the other half need not travel. Together with them a
+    bucket has about ``per_bucket`` variants, or less to leave room for uneven ones.
     """
-    masks, near = flips(radius)
-    rows = prints.count()
-    buckets = groups_of(rows * (near + len(masks)) // 2, per_bucket)
+    made = steps(radius)
+    masks = np.concatenate([first for _, first, _, _ in made])
+    halves = np.repeat([half for half, *_ in made], [len(first) for _, first, _, _ in made])
+    each = sum(len(first) * (len(then) + len(odd) / 2) for _, first, then, odd in made)
+    buckets = groups_of(int(prints.count() * each), per_bucket * 4 // 5)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             every = batch.column("fingerprint").to_numpy(zero_copy_only=False).view(np.uint64)
-            for at in range(0, len(every), 2048):
-                some = every[at:at + 2048]
-                odd = some[np.bitwise_count(some) % 2 == 1]
-                variants = np.concatenate([(masks[:near, None] ^ some).ravel(), (masks[near:, None] ^ odd).ravel()])
-                used = np.concatenate([np.repeat(np.arange(near), len(some)),
-                                       np.repeat(np.arange(near, len(masks)), len(odd))]).astype(np.uint32)
-                mixed = (variants * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(32)
-                bucket = (mixed * np.uint64(buckets)) >> np.uint64(32)
+            for at in range(0, len(every), 16384):
+                some = every[at:at + 16384]
+                variants = masks[:, None] ^ some
+                bucket = _part(variants & halves[:, None], buckets).ravel()
                 order = np.argsort(bucket.astype(np.uint16 if buckets <= 1 << 16 else np.uint32), kind="stable")
                 names, starts = np.unique(bucket[order], return_index=True)
                 ends = np.append(starts[1:], len(order))
-                variants, used = variants[order], used[order]
+                variants, used = variants.ravel()[order], np.repeat(np.arange(len(masks), dtype=np.uint32), len(some))[order]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(names.astype(np.int64)),
                     pa.array([variants[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                     pa.array([used[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
                 ], ["bucket", "variants", "flips"])
 
-    def meet(packs: pd.DataFrame) -> pd.DataFrame:
-        variants = np.frombuffer(b"".join(packs["variants"]), dtype=np.uint64)
-        used = np.frombuffer(b"".join(packs["flips"]), dtype=np.uint32)
+    return prints.select("fingerprint").mapInArrow(spread, "bucket long, variants binary, flips binary")
+
+
+def near_links(prints: DataFrame, radius: int = RADIUS, per_bucket: int = 2_000_000) -> DataFrame:
+    """Links ``a, b`` that connect all fingerprints within ``radius`` bits, directly or over others.
+
+    ``prints`` holds distinct longs in ``fingerprint``. Each bucket adds the
+    flips that did not travel and compares about ``per_bucket`` variants at a
+    time, also if very many fingerprints share a half. Those that meet are
+    linked to the nearest of them only, so a dense group of k fingerprints adds
+    k - 1 links, not all its pairs.
+    """
+    made = steps(radius)
+    masks = np.concatenate([first for _, first, _, _ in made])
+    step = np.repeat(np.arange(len(made)), [len(first) for _, first, _, _ in made])
+
+    def linked(variants: np.ndarray, prints: np.ndarray, source: np.ndarray) -> pd.DataFrame:
         order = np.argsort(variants)
         same = variants[order][1:] == variants[order][:-1]
         met = order[np.append(same, False) | np.append(False, same)]
-        met = met[np.lexsort((used[met], variants[met]))]  # by variant, the fewest flips first
-        at, prints = variants[met], variants[met] ^ masks[used[met]]
+        at, prints = variants[met], prints[source[met]]
+        order = np.lexsort((np.bitwise_count(at ^ prints), at))  # by variant, the fewest flips first
+        at, prints = at[order], prints[order]
         first = np.append(True, at[1:] != at[:-1]) if len(at) else np.zeros(0, bool)
         head = prints[first][np.cumsum(first) - 1]
         close = (head != prints) & (np.bitwise_count(head ^ prints) <= radius)
         return pd.DataFrame({"a": head[close].view(np.int64), "b": prints[close].view(np.int64)}).drop_duplicates()
 
-    packed = prints.select("fingerprint").mapInArrow(spread, "bucket long, variants binary, flips binary")
-    return packed.groupBy("bucket").applyInPandas(meet, "a long, b long")
+    def meet(packs: pd.DataFrame) -> pd.DataFrame:
+        sent = np.frombuffer(b"".join(packs["variants"]), dtype=np.uint64)
+        used = np.frombuffer(b"".join(packs["flips"]), dtype=np.uint32)
+        prints, turns = sent ^ masks[used], []
+        is_odd = np.bitwise_count(prints) % 2 == 1
+        for k, (_, _, then, odd) in enumerate(made):
+            here = step[used] == k
+            for chosen, flipped in ((here, then), (here & is_odd, odd)):
+                source = np.flatnonzero(chosen).astype(np.uint32)
+                start = sent[source]
+                turns += [(start, source, mask) for mask in flipped]
+        parts = groups_of(sum(len(source) for _, source, _ in turns), per_bucket)
+        links = []
+        for part in range(parts):
+            variants, sources = [], []
+            for start, source, mask in turns:
+                flipped = start ^ mask
+                mine = _part(flipped, parts) == part if parts > 1 else slice(None)
+                variants.append(flipped[mine])
+                sources.append(source[mine])
+            links.append(linked(np.concatenate(variants), prints, np.concatenate(sources)))
+        return pd.concat(links).drop_duplicates()
+
+    return sent_variants(prints, radius, per_bucket).groupBy("bucket").applyInPandas(meet, "a long, b long")
 
 
 def near_groups(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS, carry: tuple[str, ...] = ()) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from clickpulse.llm import simhash
 from clickpulse.llm.components import components
@@ -51,6 +52,31 @@ def test_links_connect_what_all_pairs_connect(spark):
         assert {p: labels.get(p, p) for p in signed} == want
 
 
+def test_few_variants_travel(spark):
+    rng = random.Random(5)
+    prints = spark.createDataFrame([(rng.getrandbits(63),) for _ in range(200)], "fingerprint long")
+    sent = simhash.sent_variants(prints, 3, 10_000)
+    # By each half: the fingerprint itself and one variant per bit of the half.
+    assert sent.agg(F.sum(F.octet_length("variants"))).first()[0] == 200 * 2 * 33 * 8
+    assert sent.select("bucket").distinct().count() > 8
+
+
+def test_many_fingerprints_with_the_same_half(spark):
+    rng = random.Random(6)
+    for shift in (0, 32):  # the same low half, then the same high half
+        same, prints = rng.getrandbits(31) << shift, set()
+        while len(prints) < 120:
+            x = rng.getrandbits(31) << 32 - shift | same
+            for _ in range(4):
+                prints.add(x)
+                for bit in rng.sample(range(64), rng.randint(1, 4)):
+                    x ^= 1 << bit
+        signed = np.array(sorted(prints), dtype=np.uint64).view(np.int64).tolist()
+        frame = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+        labels = {r["node"]: r["component"] for r in components(simhash.near_links(frame, 3, 5_000)).collect()}
+        assert {p: labels.get(p, p) for p in signed} == groups_by_hand({p: p % 2**64 for p in signed}, 3)
+
+
 def test_groups_of_documents(spark):
     base = made_up(1, longest=400, seed=9)[0] + " tail" * 3
     words = (base + " " + made_up(1, longest=400, seed=10)[0]).split()
